@@ -43,8 +43,8 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """
     use_utc(spark)
     base = _path_part(root).rstrip("/") + "/"
-    raw = (spark.read.option("wholetext", True).option("recursiveFileLookup", True)
-           .text(root).select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("body")))
+    raw = (spark.read.option("recursiveFileLookup", True)
+           .text(root, wholetext=True).select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("body")))
     start = F.instr(F.col("_path"), F.lit(base)) + F.lit(len(base))
     return raw.select(F.substring(F.col("_path"), start, F.lit(1 << 30)).alias("file_name"), "body")
 
