@@ -105,3 +105,40 @@ def kpi_daily_approx_from_tables(spark: SparkSession, root: str) -> DataFrame:
 def kpi_totals_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard headline figures over a warehouse folder."""
     return kpi_totals(kpi_daily_from_tables(spark, root))
+
+
+def serving_views_job(spark: SparkSession, landing_root: str, catalog: DataFrame, table_path: str,
+                      totals_path: str) -> DataFrame:
+    """Whole serving job over landed JSON lines, written as layered SQL views.
+
+    Four temporary views are defined in order (raw, clean, bot-free,
+    enriched), each over the previous one; Catalyst inlines them into one plan,
+    so filters still reach the scan. The daily KPI table is materialised as
+    Parquet (replacing the previous one) and the dashboard's two figures are
+    published beside it. Returns the daily table in date order.
+    """
+    from shoplake.operators.enrich import BROADCAST_MAX_ROWS
+    from shoplake.sources.landed_json import read_landing_events_inferred
+
+    read_landing_events_inferred(spark, landing_root).createOrReplaceTempView("serving_raw")
+    catalog.createOrReplaceTempView("serving_catalog")
+    spark.sql("""CREATE OR REPLACE TEMP VIEW serving_clean AS
+      SELECT * FROM serving_raw
+      WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL""")
+    spark.sql("""CREATE OR REPLACE TEMP VIEW serving_no_bots AS
+      SELECT * FROM serving_clean WHERE user_agent IS NOT NULL AND NOT contains(lower(user_agent), 'bot')""")
+    hint = "/*+ BROADCAST(c) */" if catalog.count() <= BROADCAST_MAX_ROWS else ""
+    spark.sql(f"""CREATE OR REPLACE TEMP VIEW serving_enriched AS
+      SELECT {hint} e.*, c.category, c.brand
+      FROM serving_no_bots e LEFT JOIN serving_catalog c ON e.product_id = c.product_id""")
+    daily = spark.sql("""
+      SELECT to_date(try_to_timestamp(event_ts, 'yyyy-MM-dd HH:mm:ss')) AS event_date,
+             CAST(count(DISTINCT session_id) AS BIGINT) AS sessions,
+             CAST(sum(CASE WHEN event_type = 'purchase'
+                           THEN CAST(price AS DECIMAL(18,2)) * CAST(qty AS DECIMAL(10,0))
+                           ELSE 0 END) AS DOUBLE) AS revenue
+      FROM serving_enriched GROUP BY 1""")
+    daily.write.mode("overwrite").parquet(table_path)
+    table = spark.read.parquet(table_path)
+    kpi_totals(table).coalesce(1).write.mode("overwrite").parquet(totals_path)
+    return table.orderBy(F.col("event_date").asc_nulls_first())
