@@ -86,3 +86,17 @@ def test_curation_fails_on_bad_price_and_writes_nothing(spark, tmp_dir):
     with pytest.raises(plans.CurationError):
         plans.curate_retail_csv(spark, landing, dst)
     assert not os.path.exists(dst)
+
+
+def test_scan_csv_infers_or_takes_schema(spark, tmp_dir):
+    from shoplake.sources.files import scan_csv
+    path = os.path.join(tmp_dir, "plain")
+    os.makedirs(path)
+    for name, body in [("a.csv", "id,price\n1,2.5\n"), ("b.csv", "id,price\n2,\n")]:
+        with open(os.path.join(path, name), "w") as fh:
+            fh.write(body)
+    inferred = scan_csv(spark, path)
+    assert dict(inferred.dtypes) == {"id": "int", "price": "double"}
+    assert sorted((r.id, r.price) for r in inferred.collect()) == [(1, 2.5), (2, None)]
+    declared = scan_csv(spark, path, "id string, price double")
+    assert dict(declared.dtypes) == {"id": "string", "price": "double"}
