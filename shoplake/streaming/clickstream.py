@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shoplake.functions import event_date, parse_timestamp
 from shoplake.operators import quality
 from shoplake.sources.landed_json import EVENT_SCHEMA
+from shoplake.streaming.state import SMALL_STATE_PARTITIONS, start_with_state_partitions
 
 STREAM_CLEAN_COLUMNS = ("event_id", "user_id", "session_id", "event_type", "product_id", "qty", "price",
                         "country", "channel", "event_ts", "user_agent", "is_bot", "event_date")
@@ -59,13 +60,14 @@ def channel_window_counts(events: DataFrame, size: str = "10 minutes", delay: st
                          "channel", "events")
 
 
-def start_append(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def start_append(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                 state_partitions: int | None = None) -> StreamingQuery:
     """Append finished rows to a Parquet table; the checkpoint makes restarts exactly-once."""
     writer = (rows.writeStream.outputMode("append").format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(rows.sparkSession, writer, state_partitions)
 
 
 def run_clean_stream(spark: SparkSession, landing_root: str, path: str, checkpoint: str) -> DataFrame:
@@ -76,9 +78,9 @@ def run_clean_stream(spark: SparkSession, landing_root: str, path: str, checkpoi
 
 
 def run_channel_counts(spark: SparkSession, landing_root: str, path: str, checkpoint: str,
-                       files_per_batch: int = 1) -> DataFrame:
+                       files_per_batch: int = 1, state_partitions: int = SMALL_STATE_PARTITIONS) -> DataFrame:
     """Count bot-free events per window and channel over landed files, one file per micro-batch."""
     counts = channel_window_counts(landing_stream(spark, landing_root, files_per_batch))
-    q = start_append(counts, path, checkpoint)
+    q = start_append(counts, path, checkpoint, state_partitions=state_partitions)
     q.awaitTermination()
     return spark.read.parquet(path)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.sources.orders import decode_orders, order_rows
+from shoplake.streaming.state import SMALL_STATE_PARTITIONS, start_with_state_partitions
 
 
 def ingest_orders(messages: DataFrame) -> DataFrame:
@@ -45,7 +46,7 @@ def _replace_snapshot(path: str):
 
 
 def snapshot_sink(aggregate: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                  name: str | None = None) -> StreamingQuery:
+                  name: str | None = None, state_partitions: int | None = SMALL_STATE_PARTITIONS) -> StreamingQuery:
     """Keep the complete current aggregate as a Parquet snapshot, replaced every micro-batch.
 
     The Parquet sink only appends, so the complete result goes through
@@ -60,7 +61,7 @@ def snapshot_sink(aggregate: DataFrame, path: str, checkpoint: str, available_no
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return start_with_state_partitions(aggregate.sparkSession, writer, state_partitions)
 
 
 def _show_and_replace(path: str, rows: int):
@@ -77,7 +78,8 @@ class OrderKpiQueries:
 
 
 def start_order_kpis(messages: DataFrame, minute_path: str, country_path: str, checkpoint_root: str,
-                     console_rows: int = 50, available_now: bool = True) -> OrderKpiQueries:
+                     console_rows: int = 50, available_now: bool = True,
+                     state_partitions: int | None = SMALL_STATE_PARTITIONS) -> OrderKpiQueries:
     """Start both KPI queries on one subscription.
 
     Per-minute windows are shown (up to ``console_rows`` rows) after every
@@ -91,8 +93,9 @@ def start_order_kpis(messages: DataFrame, minute_path: str, country_path: str, c
               .option("checkpointLocation", f"{root}/per_minute"))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    per_minute = writer.start()
-    by_country = snapshot_sink(revenue_by_country(orders), country_path, f"{root}/by_country", available_now)
+    per_minute = start_with_state_partitions(messages.sparkSession, writer, state_partitions)
+    by_country = snapshot_sink(revenue_by_country(orders), country_path, f"{root}/by_country", available_now,
+                               state_partitions=state_partitions)
     return OrderKpiQueries(per_minute, by_country)
 
 
@@ -107,11 +110,13 @@ def run_order_kpis(spark: SparkSession, messages: DataFrame, minute_path: str, c
     return spark.read.parquet(minute_path)
 
 
-def run_to_memory(aggregate: DataFrame, name: str, checkpoint: str) -> DataFrame:
+def run_to_memory(aggregate: DataFrame, name: str, checkpoint: str,
+                  state_partitions: int | None = SMALL_STATE_PARTITIONS) -> DataFrame:
     """Run a complete-mode aggregate over everything available and return its final result."""
     spark = aggregate.sparkSession
-    q = (aggregate.writeStream.outputMode("complete").format("memory").queryName(name)
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = (aggregate.writeStream.outputMode("complete").format("memory").queryName(name)
+              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
+    q = start_with_state_partitions(spark, writer, state_partitions)
     q.awaitTermination()
     return spark.table(name)
 
