@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.functions import (
@@ -115,24 +115,17 @@ def dedup_latest(df: DataFrame, key: str = "event_id", order: str | Column = "ts
 
     A NULL ``order`` ranks below every value and NULL keys form one group.
     Ties are broken by the remaining columns, so the result is deterministic
-    and exact copies collapse into one row. Written as a grouped ``max`` over
-    a struct rather than a ranking window: partial aggregation reduces each
-    key to one row per map task before the shuffle, so a hot key (or the NULL
-    key) never lands whole in one task. Running it on its own output changes
-    nothing.
+    and exact copies collapse into one row. Catalyst plans the rank-1 filter as
+    a partial ``WindowGroupLimit`` before the shuffle and a final one after it,
+    so each map task already keeps a single row per key and a hot key (or the
+    NULL key) never reaches one task whole. Running it on its own output
+    changes nothing.
     """
-    cols = df.columns
     order_col = F.col(order) if isinstance(order, str) else order
-    others = [c for c in cols if c != key]
-    packed = F.struct(
-        order_col.isNotNull().alias("_has_order"),
-        order_col.alias("_order"),
-        *[F.col(c).alias(f"_c{i}") for i, c in enumerate(others)],
-    )
-    best = df.groupBy(key).agg(F.max(packed).alias("_best"))
-    return best.select(
-        *[F.col(key) if c == key else F.col(f"_best._c{others.index(c)}").alias(c) for c in cols]
-    )
+    others = [c for c in df.columns if c != key]
+    w = Window.partitionBy(key).orderBy(order_col.desc_nulls_last(),
+                                        *[F.col(c).desc_nulls_last() for c in others])
+    return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
 def duplicate_keys(df: DataFrame, key: str = "event_id") -> DataFrame:
