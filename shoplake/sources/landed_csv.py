@@ -49,6 +49,11 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     return raw.select(F.substring(F.col("_path"), start, F.lit(1 << 30)).alias("file_name"), "body")
 
 
+def without_quarantined(files: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Landed files minus those a quarantine manifest lists (an anti join on ``file_name``)."""
+    return files.join(manifest.select("file_name"), on="file_name", how="left_anti")
+
+
 def header_names(body: str | Column = "body") -> Column:
     """The header line's names: first line, trailing carriage return dropped, split on commas."""
     b = F.col(body) if isinstance(body, str) else body

@@ -55,9 +55,10 @@ def test_compaction_keeps_every_row(spark, tmp_dir):
         lake.compact(spark, src, src, 4)
 
 
-def test_quarantine_moves_drifted_files_and_is_rerunnable(spark, tmp_dir):
+def test_quarantine_copies_drifted_files_and_is_rerunnable(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     os.makedirs(os.path.join(landing, "d"))
+    # Made-up landed batches: one conforming header and two drifted ones.
     good = "event_id,user_id,session_id,event_type,product_id,country,event_ts,price\ne,u,s,view,p,US,x,1\n"
     drifted = "event_id,user_id,session_id,event_type,product_id,country,timestamp,price,device_type\n"
     for name, body in [("d/a.csv", good), ("d/b.csv", drifted), ("c.csv", drifted)]:
@@ -67,9 +68,13 @@ def test_quarantine_moves_drifted_files_and_is_rerunnable(spark, tmp_dir):
     first = sorted(r.file_name for r in plans.quarantine_drifted(spark, landing, q, m).collect())
     assert first == ["c.csv", "d/b.csv"]
     assert os.path.exists(os.path.join(landing, "d/a.csv"))
-    assert not os.path.exists(os.path.join(landing, "d/b.csv"))
+    assert not os.path.exists(os.path.join(q, "d/a.csv"))
     with open(os.path.join(q, "d/b.csv")) as fh:
         assert fh.read() == drifted
+    from shoplake.operators.lake import manifest
+    from shoplake.sources import landed_csv
+    kept = landed_csv.without_quarantined(landed_csv.read_whole_files(spark, landing), manifest(spark, m))
+    assert [r.file_name for r in kept.collect()] == ["d/a.csv"]
     again = sorted((r.file_name, tuple(r.missing), tuple(r.extra))
                    for r in plans.quarantine_drifted(spark, landing, q, m).collect())
     assert [f for f, _, _ in again] == first

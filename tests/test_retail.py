@@ -63,6 +63,7 @@ def test_rounding_is_half_away_from_zero(spark):
 
 def test_header_parsing_by_name(spark):
     from shoplake.sources import landed_csv
+    # Made-up batches: a reordered header with CRLF, an empty country, an N/A price, a bad time.
     body_a = "price,event_ts,event_id,user_id,session_id,event_type,product_id,country\r\n" \
              "1.50,2026-03-01 10:00:00,e1,u1,s1,purchase,p1,\r\nN/A,bad,e2,u2,s2,view,p2,US"
     body_b = "event_id,user_id,session_id,event_type,product_id,country,Event_TS,price\ne3,u,s,view,p,US,x,1\n"
