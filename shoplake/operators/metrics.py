@@ -102,6 +102,22 @@ def revenue_by_country(df: DataFrame, count_name: str = "num_purchases") -> Data
             .orderBy(F.col("revenue").desc_nulls_last(), F.col("country").asc_nulls_first()))
 
 
+def country_purchase_revenue(df: DataFrame) -> DataFrame:
+    """Exact, unrounded purchase revenue per known country, highest first.
+
+    Rows without a country are left out, as an analyst's per-country table
+    would drop them.
+    """
+    return (df.where((F.col("event_type") == PURCHASE) & F.col("country").isNotNull())
+            .groupBy("country").agg(money_total("price").alias("revenue"))
+            .orderBy(F.col("revenue").desc_nulls_last(), F.col("country")))
+
+
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: the number of rows (a global aggregate, partial counts per task)."""
+    return df.agg(F.count(F.lit(1)).alias("rows"))
+
+
 def revenue_by_country_category(enriched: DataFrame) -> DataFrame:
     """Rounded purchase revenue per country and catalog category, highest first."""
     return (enriched.where(F.col("event_type") == PURCHASE)

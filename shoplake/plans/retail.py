@@ -47,6 +47,16 @@ def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
     return metrics.revenue_by_country(_retail(spark, root))
 
 
+def country_purchase_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Unrounded purchase revenue per known country, highest first."""
+    return metrics.country_purchase_revenue(_retail(spark, root))
+
+
+def retail_row_count(spark: SparkSession, root: str) -> DataFrame:
+    """Number of retail rows in the conforming landed batches."""
+    return metrics.row_count(_retail(spark, root))
+
+
 def enrich_with_categories(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair retail rows with every catalog row of their product (left join, size-checked broadcast)."""
     dim = catalog.where(F.col("product_id").isNotNull()).select("product_id", "category")
@@ -144,6 +154,12 @@ REVENUE_BY_COUNTRY_CATEGORY_SQL = _over_rows(f"""SELECT r.country, c.category, {
 FROM retail r LEFT JOIN product_catalog c ON r.product_id = c.product_id
 WHERE r.event_type = 'purchase' GROUP BY 1, 2 ORDER BY revenue DESC""")
 
+COUNTRY_PURCHASE_REVENUE_SQL = _over_rows("""SELECT country,
+  CAST(sum(CAST(price AS DECIMAL(18,2))) AS DOUBLE) AS revenue
+FROM retail WHERE event_type = 'purchase' AND country IS NOT NULL GROUP BY country ORDER BY revenue DESC""")
+
+RETAIL_ROW_COUNT_SQL = _over_rows("SELECT count(*) AS rows FROM retail")
+
 TOP_PRODUCTS_SQL = _over_rows(f"""SELECT product_id, {_REV} AS revenue, count(*) AS num_purchases
 FROM retail WHERE event_type = 'purchase' GROUP BY 1 ORDER BY revenue DESC, product_id LIMIT 10""")
 

@@ -17,6 +17,8 @@ CASES = [
     (retail.cached_country_aggregates, retail.CACHED_COUNTRY_AGGREGATES_SQL),
     (retail.earliest_events, retail.EARLIEST_EVENTS_SQL),
     (retail.detect_schema_drift, retail.DETECT_SCHEMA_DRIFT_SQL),
+    (retail.country_purchase_revenue, retail.COUNTRY_PURCHASE_REVENUE_SQL),
+    (retail.retail_row_count, retail.RETAIL_ROW_COUNT_SQL),
 ]
 
 
