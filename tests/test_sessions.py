@@ -135,3 +135,15 @@ def test_product_rules_on_tables(spark, sf_mid):
     got = {(tuple(r.antecedent), r.consequent[0], round(r.confidence, 9), round(r.lift, 9), round(r.support, 9))
            for r in sessions.basket_rules(spark, sf_mid).collect()}
     assert got == _brute_force_rules(rows)
+
+
+def test_category_rules_match_brute_force(spark, sf_mid):
+    baskets_df = duck(sf_mid, """SELECT session_id, list(DISTINCT c.category) AS items
+        FROM site_events e JOIN product_catalog c ON e.product_id = c.product_id
+        WHERE e.event_type = 'purchase' AND c.category IS NOT NULL
+        GROUP BY session_id HAVING count(DISTINCT c.category) >= 2""")
+    rows = [sorted(set(x)) for x in baskets_df["items"]]
+    got = {(tuple(r.antecedent), r.consequent[0], round(r.confidence, 9), round(r.lift, 9), round(r.support, 9))
+           for r in sessions.category_affinity_rules(spark, sf_mid).collect()}
+    assert got == _brute_force_rules(rows)
+    assert got
