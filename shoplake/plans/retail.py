@@ -161,7 +161,8 @@ FROM retail WHERE event_type = 'purchase' AND country IS NOT NULL GROUP BY count
 RETAIL_ROW_COUNT_SQL = _over_rows("SELECT count(*) AS rows FROM retail")
 
 TOP_PRODUCTS_SQL = _over_rows(f"""SELECT product_id, {_REV} AS revenue, count(*) AS num_purchases
-FROM retail WHERE event_type = 'purchase' GROUP BY 1 ORDER BY revenue DESC, product_id LIMIT 10""")
+FROM retail WHERE event_type = 'purchase' GROUP BY 1
+ORDER BY revenue DESC NULLS LAST, product_id ASC NULLS FIRST LIMIT 10""")
 
 CACHED_COUNTRY_AGGREGATES_SQL = _over_rows("""SELECT country,
   CAST(sum(CAST(price AS DECIMAL(18,2))) AS DOUBLE) AS revenue,

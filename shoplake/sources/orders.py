@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shoplake.functions import T_LAYOUT, parse_timestamp, revenue
+from shoplake.session import use_utc
 
 ORDER_SCHEMA = T.StructType([
     T.StructField("order_id", T.StringType()),
@@ -38,6 +39,7 @@ MESSAGE_SCHEMA = T.StructType([
 def subscribe(spark: SparkSession, servers: str, topic: str = "retail-events",
               starting_offsets: str = "earliest") -> DataFrame:
     """A streaming read of one Kafka topic (needs the Kafka connector on the classpath)."""
+    use_utc(spark)
     return (spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", topic)
@@ -47,6 +49,7 @@ def subscribe(spark: SparkSession, servers: str, topic: str = "retail-events",
 
 def topic_copy_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of Parquet files that hold a topic's messages, oldest file first."""
+    use_utc(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.functions import event_date, parse_timestamp
 from shoplake.operators import quality
+from shoplake.session import use_utc
 from shoplake.sources.landed_json import EVENT_SCHEMA
 from shoplake.streaming.state import SMALL_STATE_PARTITIONS, start_with_state_partitions
 
@@ -28,6 +29,7 @@ def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger
     micro-batch. Progress is kept in the sink's checkpoint, so every file is
     processed once across restarts.
     """
+    use_utc(spark)
     reader = spark.readStream.schema(EVENT_SCHEMA).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

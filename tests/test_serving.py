@@ -40,3 +40,13 @@ def test_kpi_totals_counts_midnight_session_twice(spark):
     totals = serving.kpi_totals(daily).first()
     assert totals.total_sessions == 3
     assert totals.total_revenue == 20.0
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, sf_small):
+    want = serving.kpi_daily_from_tables(spark, sf_small).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = serving.kpi_daily_from_tables(spark, sf_small).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == want
