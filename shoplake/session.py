@@ -64,18 +64,4 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that Python can open a local path."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-__all__ = ["build_session", "use_utc", "shared_dir", "scratch_path", "local_path", "is_local",
-           "CHECKPOINT_CONF"]
+__all__ = ["build_session", "use_utc", "shared_dir", "scratch_path", "CHECKPOINT_CONF"]
