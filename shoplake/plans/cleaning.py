@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoplake.functions import event_date, revenue, safe_ratio
 from shoplake.operators import quality, sessions
 from shoplake.operators.enrich import enrich_catalog
-from shoplake.session import shared_dir
+from shoplake.session import scratch_path
 from shoplake.sources import tables
 from shoplake.sources.landed_json import read_json_array, read_landing_events
 from shoplake.sources.tables import EVENT_COLUMNS
@@ -107,15 +107,20 @@ class CleaningResult:
 def run_cleaning(spark: SparkSession, landing_root: str, clean_path: str, quarantine_path: str) -> CleaningResult:
     """Whole cleaning job: read landed JSON lines, profile, quarantine, clean, publish.
 
-    The landed lines are parsed once and checkpointed to the shared folder, so
-    the profile and both outputs reuse the parsed rows and a lost executor
-    does not send the job back to the raw files. Both tables are replaced.
+    The landed lines are parsed and flagged once and written as a Parquet
+    staging table in the shared folder (``spark.checkpoint.dir``). The profile
+    (three columns), the quarantine and the cleaned table all read that
+    table, so the JSON is parsed once and a lost executor never sends the job
+    back to the raw files. Both outputs are replaced.
     """
-    shared_dir(spark)
-    raw = read_landing_events(spark, landing_root).checkpoint()
-    profile = quality.profile_nulls(raw).first().asDict()
-    clean, bad = clean_events(raw)
+    staging = scratch_path(spark, "landed-flagged")
+    quality.flag_validity(read_landing_events(spark, landing_root).select(*EVENT_COLUMNS)) \
+        .write.parquet(staging)
+    flagged = spark.read.parquet(staging)
+    profile = quality.profile_nulls(flagged).first().asDict()
+    good, bad = quality.split_quarantine(flagged)
     bad.write.mode("overwrite").parquet(quarantine_path)
+    clean = quality.fill_defaults(quality.dedup_latest(good, "event_id", "event_ts")).select(*CLEAN_COLUMNS)
     clean.write.mode("overwrite").parquet(clean_path)
     return CleaningResult(spark.read.parquet(clean_path), spark.read.parquet(quarantine_path), profile)
 

@@ -49,6 +49,48 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     return raw.select(F.substring(F.col("_path"), start, F.lit(1 << 30)).alias("file_name"), "body")
 
 
+def _first_lines(base: str):
+    """``mapInPandas`` body: the first line of each listed file, read without the rest."""
+    import pandas as pd
+    from pyarrow import fs as pafs
+
+    def read(batches):
+        for pdf in batches:
+            headers = []
+            for uri in pdf["path"]:
+                if uri.startswith("file:"):
+                    fs, path = pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+                else:
+                    fs, path = pafs.FileSystem.from_uri(uri)
+                with fs.open_input_stream(path) as fh:
+                    chunk, line = b"", b""
+                    while b"\n" not in line:
+                        chunk = fh.read(65536)
+                        if not chunk:
+                            break
+                        line += chunk
+                headers.append(line.split(b"\n", 1)[0].decode("utf-8", errors="replace"))
+            yield pd.DataFrame({"path": pdf["path"], "first_line": headers})
+    return read
+
+
+def read_headers(spark: SparkSession, root: str) -> DataFrame:
+    """``(file_name, body)`` where ``body`` is only each file's first line.
+
+    Files are listed with the ``binaryFile`` source without reading their
+    content, and each header is read by one Python call per file on the
+    executors, so a drift check touches a few kilobytes per file however
+    large the batches are.
+    """
+    use_utc(spark)
+    base = _path_part(root).rstrip("/") + "/"
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path")
+    heads = listing.mapInPandas(_first_lines(base), "path string, first_line string")
+    start = F.instr(F.col("path"), F.lit(base)) + F.lit(len(base))
+    return heads.select(F.substring(F.col("path"), start, F.lit(1 << 30)).alias("file_name"),
+                        F.col("first_line").alias("body"))
+
+
 def without_quarantined(files: DataFrame, manifest: DataFrame) -> DataFrame:
     """Landed files minus those a quarantine manifest lists (an anti join on ``file_name``)."""
     return files.join(manifest.select("file_name"), on="file_name", how="left_anti")
