@@ -37,14 +37,22 @@ MESSAGE_SCHEMA = T.StructType([
 
 
 def subscribe(spark: SparkSession, servers: str, topic: str = "retail-events",
-              starting_offsets: str = "earliest") -> DataFrame:
-    """A streaming read of one Kafka topic (needs the Kafka connector on the classpath)."""
+              starting_offsets: str = "earliest", max_offsets_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of one Kafka topic (needs the Kafka connector on the classpath).
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a backlog is worked
+    off in steps of known size instead of one huge first batch. Offsets are
+    tracked in the sink's checkpoint, so a restart neither skips nor repeats a
+    message.
+    """
     use_utc(spark)
-    return (spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", starting_offsets)
-            .load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    return reader.load()
 
 
 def topic_copy_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

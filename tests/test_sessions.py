@@ -147,3 +147,49 @@ def test_category_rules_match_brute_force(spark, sf_mid):
            for r in sessions.category_affinity_rules(spark, sf_mid).collect()}
     assert got == _brute_force_rules(rows)
     assert got
+
+
+def test_kpi_daily_approx_within_five_percent(spark, sf_mid):
+    from shoplake.plans import serving
+    exact = {r.event_date: r for r in serving.kpi_daily_from_tables(spark, sf_mid).collect()}
+    approx = {r.event_date: r for r in serving.kpi_daily_approx_from_tables(spark, sf_mid).collect()}
+    assert exact.keys() == approx.keys()
+    for d, e in exact.items():
+        assert abs(approx[d].sessions - e.sessions) <= 0.05 * e.sessions and approx[d].sessions >= 1
+        assert approx[d].revenue == e.revenue
+
+
+def test_one_hot_and_assembly_match_a_hand_encoding(spark, sf_mid):
+    ds = sessions.dataset_from_tables(spark, sf_mid).toPandas()
+    order = {}
+    for col in ("country", "channel"):
+        freq = ds[col].value_counts()
+        ranked = sorted(freq.items(), key=lambda kv: (-kv[1], kv[0].encode()))
+        order[col] = {v: i for i, (v, _) in enumerate(ranked)}
+    keys = ["session_id", "user_id", "country", "channel"]
+    vecs = sessions.one_hot_categories(spark, sf_mid).toPandas()
+    for r in vecs.sample(200, random_state=1).itertuples():
+        want_c = [0.0] * len(order["country"])
+        want_c[order["country"][r.country]] = 1.0
+        want_h = [0.0] * len(order["channel"])
+        want_h[order["channel"][r.channel]] = 1.0
+        assert list(r.country_vec) == want_c and list(r.channel_vec) == want_h
+    feats = sessions.assemble_features(spark, sf_mid).toPandas()
+    merged = feats.merge(ds, on=keys, how="inner")
+    assert len(merged) == len(feats) == int(ds[list(purchase.NUMERIC_FEATURES)].notna().all(axis=1).sum())
+    width = len(order["country"]) + len(order["channel"]) + 5
+    for r in merged.sample(200, random_state=2).itertuples():
+        f = list(r.features)
+        assert len(f) == width
+        assert f[order["country"][r.country]] == 1.0
+        assert f[len(order["country"]) + order["channel"][r.channel]] == 1.0
+        assert f[-5:] == [float(getattr(r, c)) for c in purchase.NUMERIC_FEATURES]
+
+
+def test_score_report(spark, sf_mid):
+    report = sessions.score_drift_report(spark, sf_mid).collect()
+    rows = complete_rows(sessions.dataset_from_tables(spark, sf_mid))
+    label_mean = rows.agg(F.avg("label_purchase_24h")).first()[0]
+    assert len(report) == 1 and report[0].slice == "overall"
+    assert report[0].rows == rows.count()
+    assert 0.0 <= report[0].avg_score <= 1.0 and abs(report[0].avg_score - label_mean) <= 0.02
