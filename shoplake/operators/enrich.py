@@ -1,4 +1,4 @@
-"""Joins of facts to dimensions and of per-session aggregates."""
+"""Joins of fact tables to bounded dimensions such as the product catalog."""
 
 from __future__ import annotations
 

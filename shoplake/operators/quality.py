@@ -29,11 +29,6 @@ class QualityGateError(RuntimeError):
     """Raised when curated data breaks a rule that must hold before publishing."""
 
 
-def with_parsed_time(df: DataFrame, src: str = "event_ts", dst: str = "ts") -> DataFrame:
-    """Add ``dst`` = ``src`` parsed in the exact space layout (NULL otherwise)."""
-    return df.withColumn(dst, parse_timestamp(src))
-
-
 def drop_incomplete(df: DataFrame, cols: Sequence[str] = REQUIRED_IDS) -> DataFrame:
     """Keep rows where every listed column is non-NULL (empty strings count as present)."""
     return df.dropna(how="any", subset=list(cols))

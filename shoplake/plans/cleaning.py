@@ -19,11 +19,11 @@ from shoplake.operators import quality, sessions
 from shoplake.operators.enrich import enrich_catalog
 from shoplake.session import scratch_path
 from shoplake.sources import tables
+from shoplake.sources.files import write_parquet
 from shoplake.sources.landed_json import read_json_array, read_landing_events
 from shoplake.sources.tables import EVENT_COLUMNS
 
 CLEAN_COLUMNS = EVENT_COLUMNS + quality.FLAG_COLUMNS
-ENRICHED_COLUMNS = EVENT_COLUMNS + ("category", "brand", "revenue", "event_date")
 
 
 def clean_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -119,9 +119,9 @@ def run_cleaning(spark: SparkSession, landing_root: str, clean_path: str, quaran
     flagged = spark.read.parquet(staging)
     profile = quality.profile_nulls(flagged).first().asDict()
     good, bad = quality.split_quarantine(flagged)
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    write_parquet(bad, quarantine_path)
     clean = quality.fill_defaults(quality.dedup_latest(good, "event_id", "event_ts")).select(*CLEAN_COLUMNS)
-    clean.write.mode("overwrite").parquet(clean_path)
+    write_parquet(clean, clean_path)
     return CleaningResult(spark.read.parquet(clean_path), spark.read.parquet(quarantine_path), profile)
 
 
@@ -146,12 +146,12 @@ def run_curation(spark: SparkSession, clean_path: str, catalog_json: str, curate
     catalog = read_json_array(spark, catalog_json)
     enriched = enrich_cleaned(clean, catalog)
     gate = quality.enforce_gate(quality.gate_metrics(enriched))
-    enriched.write.mode("overwrite").parquet(curated_path)
+    write_parquet(enriched, curated_path)
     curated = spark.read.parquet(curated_path)
     root = serving_root.rstrip("/")
-    daily_funnel(curated).write.mode("overwrite").parquet(f"{root}/daily_funnel")
-    product_performance(curated).write.mode("overwrite").parquet(f"{root}/product_performance")
-    session_features(curated).write.mode("overwrite").parquet(f"{root}/session_features")
+    write_parquet(daily_funnel(curated), f"{root}/daily_funnel")
+    write_parquet(product_performance(curated), f"{root}/product_performance")
+    write_parquet(session_features(curated), f"{root}/session_features")
     return CurationResult(curated, spark.read.parquet(f"{root}/daily_funnel"),
                           spark.read.parquet(f"{root}/product_performance"), gate)
 

@@ -118,6 +118,7 @@ def serving_views_job(spark: SparkSession, landing_root: str, catalog: DataFrame
     published beside it. Returns the daily table in date order.
     """
     from shoplake.operators.enrich import BROADCAST_MAX_ROWS
+    from shoplake.sources.files import write_parquet
     from shoplake.sources.landed_json import read_landing_events_inferred
 
     read_landing_events_inferred(spark, landing_root).createOrReplaceTempView("serving_raw")
@@ -138,7 +139,7 @@ def serving_views_job(spark: SparkSession, landing_root: str, catalog: DataFrame
                            THEN CAST(price AS DECIMAL(18,2)) * CAST(qty AS DECIMAL(10,0))
                            ELSE 0 END) AS DOUBLE) AS revenue
       FROM serving_enriched GROUP BY 1""")
-    daily.write.mode("overwrite").parquet(table_path)
+    write_parquet(daily, table_path)
     table = spark.read.parquet(table_path)
     kpi_totals(table).coalesce(1).write.mode("overwrite").parquet(totals_path)
     return table.orderBy(F.col("event_date").asc_nulls_first())

@@ -20,12 +20,13 @@ from shoplake.operators import lake
 from shoplake.operators.dataset import GROUP_KEYS, complete_rows, session_dataset
 from shoplake.session import scratch_path
 from shoplake.sources import tables
+from shoplake.sources.files import write_parquet
 from shoplake.sources.landed_json import read_landing_events, read_landing_events_inferred
 
 
 def build_session_dataset(spark: SparkSession, landing_root: str, dataset_path: str) -> DataFrame:
     """Whole dataset job: landed JSON lines to per-session feature rows, written as Parquet."""
-    session_dataset(read_landing_events(spark, landing_root)).write.mode("overwrite").parquet(dataset_path)
+    write_parquet(session_dataset(read_landing_events(spark, landing_root)), dataset_path)
     return spark.read.parquet(dataset_path)
 
 

@@ -15,8 +15,6 @@ EVENT_COLUMNS = (
     "event_id", "user_id", "session_id", "event_type", "product_id", "qty", "price",
     "country", "channel", "event_ts", "user_agent",
 )
-# The same plus the two columns the warehouse copy adds.
-SITE_EVENT_COLUMNS = EVENT_COLUMNS + ("device", "source_file")
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:

@@ -18,9 +18,6 @@ from shoplake.session import use_utc
 from shoplake.sources.landed_json import EVENT_SCHEMA
 from shoplake.streaming.state import SMALL_STATE_PARTITIONS, start_with_state_partitions
 
-STREAM_CLEAN_COLUMNS = ("event_id", "user_id", "session_id", "event_type", "product_id", "qty", "price",
-                        "country", "channel", "event_ts", "user_agent", "is_bot", "event_date")
-
 
 def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New JSON-lines files under ``landing_root`` as a stream, with the declared event schema.
