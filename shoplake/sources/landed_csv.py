@@ -1,12 +1,14 @@
 """Landed retail CSV batches: per-file headers, drift reports and typed rows.
 
-Batches land as small CSV files whose headers drift: columns get renamed,
-added or reordered. A plain multi-file CSV scan applies one header to every
-file by position and would silently shift columns, so each file is read whole
-(``wholetext``), its own header is split off, and every data line is parsed by
-Spark's CSV parser (``from_csv``) and mapped to columns by that file's header
-names. Everything runs as built-in expressions inside the scan's tasks: one
-task per file, no shuffle, no Python per row.
+Batches land as CSV files whose headers drift: columns get renamed, added or
+reordered. A plain multi-file CSV scan applies one header to every file by
+position and would silently shift columns, so every file's own header is read
+and the data lines are mapped to columns by that file's header names.
+
+Files on disk go through Spark's CSV reader (splittable, header line dropped
+per file) and a per-file header table. Batches held as rows of a table (file
+name and whole text) are split into lines and parsed with ``from_csv``, the
+same parser, inside the scan's tasks. No Python runs per row.
 """
 
 from __future__ import annotations
@@ -168,9 +170,41 @@ def retail_rows(files: DataFrame) -> DataFrame:
     return type_retail(raw_lines(files))
 
 
+def read_raw_retail_csv(spark: SparkSession, root: str, expected: Sequence[str] = RETAIL_COLUMNS) -> DataFrame:
+    """Text columns of every conforming CSV batch under ``root``, named by each file's header.
+
+    Spark's CSV reader (``header=true``) reads the data lines, splitting large
+    files across tasks and dropping each file's own header line; fields are
+    taken by position. Each file's header is read on its own (first line only)
+    and joined to its lines by file name, which maps positions to names and
+    leaves out files whose header drifted. The header table has one row per
+    file and is broadcast after a size check, so a file holding a third of all
+    rows still spreads over many tasks.
+    """
+    from shoplake.operators.enrich import join_dimension
+
+    use_utc(spark)
+    n = len(expected)
+    base = _path_part(root).rstrip("/") + "/"
+    headers = (read_headers(spark, root).select("file_name", header_names("body").alias("_header"))
+               .where(conforming(F.col("_header"), expected)))
+    positional = ", ".join(f"_f{i} string" for i in range(n))
+    lines = (spark.read.option("header", True).option("recursiveFileLookup", True).schema(positional)
+             .csv(root))
+    start = F.instr(F.col("_metadata.file_path"), F.lit(base)) + F.lit(len(base))
+    lines = lines.select("*", F.substring(F.col("_metadata.file_path"), start, F.lit(1 << 30)).alias("file_name"))
+    joined = join_dimension(lines, headers, "file_name", how="inner")
+    fields = F.array(*[F.col(f"_f{i}") for i in range(n)])
+    return joined.select(
+        *[F.element_at(fields, F.array_position(F.col("_header"), name).cast("int")).alias(name)
+          for name in expected],
+        "file_name",
+    )
+
+
 def read_retail_csv(spark: SparkSession, root: str) -> DataFrame:
     """Read the CSV batches under ``root`` into typed retail rows, skipping drifted files."""
-    return retail_rows(read_whole_files(spark, root))
+    return type_retail(read_raw_retail_csv(spark, root))
 
 
 def conversion_errors(rows: DataFrame) -> DataFrame:

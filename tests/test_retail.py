@@ -77,3 +77,33 @@ def test_header_parsing_by_name(spark):
     drift = {r.file_name: (r.missing, r.extra, r.drifted) for r in landed_csv.drift_report(files).collect()}
     assert drift["a.csv"] == ([], [], False)
     assert drift["b.csv"] == (["event_ts"], ["Event_TS"], True)
+
+
+def test_csv_files_split_across_tasks_keep_every_line(spark, tmp_dir):
+    import os
+
+    from shoplake.sources import landed_csv
+    root = os.path.join(tmp_dir, "landing")
+    os.makedirs(os.path.join(root, "d"))
+    # Made-up batches: a large reordered one with CRLF, one without a final newline, one drifted.
+    big = ["price,event_id,user_id,session_id,event_type,product_id,country,event_ts"]
+    big += [f"{i % 7}.25,e{i},u{i % 13},s{i % 31},view,p{i % 5},US,2026-03-01 10:00:00" for i in range(5000)]
+    with open(os.path.join(root, "d", "big.csv"), "w", newline="") as fh:
+        fh.write("\r\n".join(big) + "\r\n")
+    with open(os.path.join(root, "small.csv"), "w") as fh:
+        fh.write("event_id,user_id,session_id,event_type,product_id,country,event_ts,price\n"
+                 "x1,u,s,purchase,p,,2026-03-01 11:00:00,N/A")
+    with open(os.path.join(root, "drift.csv"), "w") as fh:
+        fh.write("event_id,user_id,session_id,event_type,product_id,country,timestamp,price\nz,u,s,view,p,US,x,1\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16384")
+    try:
+        df = landed_csv.read_retail_csv(spark, root)
+        assert df.rdd.getNumPartitions() > 1
+        rows = df.collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert len(rows) == 5001
+    by_id = {r.event_id: r for r in rows}
+    assert by_id["e42"].price == 0.25 and by_id["e42"].user_id == "u3" and by_id["e42"].file_name == "d/big.csv"
+    assert by_id["x1"].price is None and by_id["x1"].country is None and by_id["x1"].file_name == "small.csv"
+    assert "z" not in by_id and "event_id" not in by_id
