@@ -37,6 +37,18 @@ def _path_part(root: str) -> str:
     return os.path.abspath(root)
 
 
+def relative_name(file_path: Column, root: str) -> Column:
+    """A file's path relative to ``root``, from Spark's URI-encoded ``_metadata.file_path``.
+
+    The URI escapes are decoded exactly (a literal ``+`` is protected from
+    form decoding), so names with spaces or ``%`` come out as stored.
+    """
+    base = _path_part(root).rstrip("/") + "/"
+    decoded = F.url_decode(F.regexp_replace(file_path, r"\+", "%2B"))
+    start = F.instr(decoded, F.lit(base)) + F.lit(len(base))
+    return F.substring(decoded, start, F.lit(1 << 30))
+
+
 def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     """``(file_name, body)``: one row per file under ``root``, any depth.
 
@@ -44,15 +56,15 @@ def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
     names are not interpreted (``recursiveFileLookup``).
     """
     use_utc(spark)
-    base = _path_part(root).rstrip("/") + "/"
-    raw = (spark.read.option("recursiveFileLookup", True)
-           .text(root, wholetext=True).select(F.col("_metadata.file_path").alias("_path"), F.col("value").alias("body")))
-    start = F.instr(F.col("_path"), F.lit(base)) + F.lit(len(base))
-    return raw.select(F.substring(F.col("_path"), start, F.lit(1 << 30)).alias("file_name"), "body")
+    raw = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
+    return raw.select(relative_name(F.col("_metadata.file_path"), root).alias("file_name"),
+                      F.col("value").alias("body"))
 
 
-def _first_lines(base: str):
+def _first_lines():
     """``mapInPandas`` body: the first line of each listed file, read without the rest."""
+    from urllib.parse import unquote
+
     import pandas as pd
     from pyarrow import fs as pafs
 
@@ -61,7 +73,7 @@ def _first_lines(base: str):
             headers = []
             for uri in pdf["path"]:
                 if uri.startswith("file:"):
-                    fs, path = pafs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+                    fs, path = pafs.LocalFileSystem(), "/" + unquote(uri[len("file:"):]).lstrip("/")
                 else:
                     fs, path = pafs.FileSystem.from_uri(uri)
                 with fs.open_input_stream(path) as fh:
@@ -85,12 +97,10 @@ def read_headers(spark: SparkSession, root: str) -> DataFrame:
     large the batches are.
     """
     use_utc(spark)
-    base = _path_part(root).rstrip("/") + "/"
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).select("path")
-    heads = listing.mapInPandas(_first_lines(base), "path string, first_line string")
-    start = F.instr(F.col("path"), F.lit(base)) + F.lit(len(base))
-    return heads.select(F.substring(F.col("path"), start, F.lit(1 << 30)).alias("file_name"),
-                        F.col("first_line").alias("body"))
+    listing = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
+               .select(F.col("_metadata.file_path").alias("path")))
+    heads = listing.mapInPandas(_first_lines(), "path string, first_line string")
+    return heads.select(relative_name(F.col("path"), root).alias("file_name"), F.col("first_line").alias("body"))
 
 
 def without_quarantined(files: DataFrame, manifest: DataFrame) -> DataFrame:
@@ -185,14 +195,12 @@ def read_raw_retail_csv(spark: SparkSession, root: str, expected: Sequence[str]
 
     use_utc(spark)
     n = len(expected)
-    base = _path_part(root).rstrip("/") + "/"
     headers = (read_headers(spark, root).select("file_name", header_names("body").alias("_header"))
                .where(conforming(F.col("_header"), expected)))
     positional = ", ".join(f"_f{i} string" for i in range(n))
     lines = (spark.read.option("header", True).option("recursiveFileLookup", True).schema(positional)
              .csv(root))
-    start = F.instr(F.col("_metadata.file_path"), F.lit(base)) + F.lit(len(base))
-    lines = lines.select("*", F.substring(F.col("_metadata.file_path"), start, F.lit(1 << 30)).alias("file_name"))
+    lines = lines.select("*", relative_name(F.col("_metadata.file_path"), root).alias("file_name"))
     joined = join_dimension(lines, headers, "file_name", how="inner")
     fields = F.array(*[F.col(f"_f{i}") for i in range(n)])
     return joined.select(

@@ -90,7 +90,7 @@ def test_csv_files_split_across_tasks_keep_every_line(spark, tmp_dir):
     big += [f"{i % 7}.25,e{i},u{i % 13},s{i % 31},view,p{i % 5},US,2026-03-01 10:00:00" for i in range(5000)]
     with open(os.path.join(root, "d", "big.csv"), "w", newline="") as fh:
         fh.write("\r\n".join(big) + "\r\n")
-    with open(os.path.join(root, "small.csv"), "w") as fh:
+    with open(os.path.join(root, "small a+b%.csv"), "w") as fh:
         fh.write("event_id,user_id,session_id,event_type,product_id,country,event_ts,price\n"
                  "x1,u,s,purchase,p,,2026-03-01 11:00:00,N/A")
     with open(os.path.join(root, "drift.csv"), "w") as fh:
@@ -105,5 +105,5 @@ def test_csv_files_split_across_tasks_keep_every_line(spark, tmp_dir):
     assert len(rows) == 5001
     by_id = {r.event_id: r for r in rows}
     assert by_id["e42"].price == 0.25 and by_id["e42"].user_id == "u3" and by_id["e42"].file_name == "d/big.csv"
-    assert by_id["x1"].price is None and by_id["x1"].country is None and by_id["x1"].file_name == "small.csv"
+    assert by_id["x1"].price is None and by_id["x1"].country is None and by_id["x1"].file_name == "small a+b%.csv"
     assert "z" not in by_id and "event_id" not in by_id
