@@ -69,6 +69,15 @@ def cluster_sessions(spark: SparkSession, root: str) -> DataFrame:
     return clusters.cluster(complete_rows(materialized_dataset(spark, root)))
 
 
+def cluster_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Per behaviour cluster: session count, mean raw features and purchase rate."""
+    from shoplake.operators.dataset import NUMERIC_FEATURES
+
+    rows = complete_rows(materialized_dataset(spark, root))
+    clustered = clusters.cluster(rows, keep=GROUP_KEYS + NUMERIC_FEATURES + (purchase.LABEL,))
+    return clusters.profile(clustered)
+
+
 @dataclass
 class TrainingResult:
     model: PipelineModel

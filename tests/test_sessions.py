@@ -193,3 +193,17 @@ def test_score_report(spark, sf_mid):
     assert len(report) == 1 and report[0].slice == "overall"
     assert report[0].rows == rows.count()
     assert 0.0 <= report[0].avg_score <= 1.0 and abs(report[0].avg_score - label_mean) <= 0.02
+
+
+def test_cluster_profile_matches_its_clusters(spark, dataset):
+    rows = complete_rows(dataset)
+    keep = ("session_id", "user_id", "country", "channel") + purchase.NUMERIC_FEATURES + ("label_purchase_24h",)
+    clustered = clusters.cluster(rows, keep=keep).cache()
+    prof = clusters.profile(clustered).toPandas()
+    pdf = clustered.toPandas()
+    assert prof["sessions"].sum() == rows.count() and len(prof) <= 4
+    for r in prof.itertuples():
+        part = pdf[pdf["cluster"] == r.cluster]
+        assert r.sessions == len(part)
+        assert math.isclose(r.mean_views, part["views"].mean(), rel_tol=1e-9)
+        assert math.isclose(r.purchase_rate, part["label_purchase_24h"].mean(), rel_tol=1e-9)
