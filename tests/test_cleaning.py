@@ -59,6 +59,7 @@ def test_gate_raises_on_repeated_ids(spark):
 
 
 def test_session_without_purchase(spark):
+    # Made-up enriched rows: one session without a purchase, one with.
     rows = [("s1", "u1", "view", None, "2026-03-01 10:00:00"), ("s1", "u2", "view", None, "2026-03-01 10:05:00"),
             ("s2", "u3", "view", 0.0, "2026-03-01 10:00:00"), ("s2", "u3", "purchase", 5.0, "2026-03-01 10:00:30")]
     df = spark.createDataFrame(rows, "session_id string, user_id string, event_type string, revenue double,"

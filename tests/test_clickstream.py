@@ -77,6 +77,7 @@ def test_quarantine_edge_rows(spark):
 
 
 def test_dedup_prefers_latest_and_non_null_time(spark):
+    # Made-up rows: a repeated id, a NULL time and two NULL ids.
     rows = [("a", "2026-03-01 10:00:00", "x"), ("a", "2026-03-01 11:00:00", "y"), ("a", None, "z"),
             ("b", None, "p"), (None, "2026-03-01 09:00:00", "n1"), (None, None, "n2")]
     df = spark.createDataFrame(rows, "event_id string, event_ts string, v string")

@@ -40,6 +40,7 @@ def test_top_products_revenue_multiset(spark, data_root):
 
 
 def test_kpi_record_hand_worked(spark):
+    # Made-up retail rows: one cart add, purchases of 10 and 30, a refund of 10.
     rows = [("add_to_cart", None), ("purchase", 10.0), ("purchase", 30.0), ("refund", 10.0)]
     df = spark.createDataFrame(rows, "event_type string, price double")
     r = metrics.retail_kpis(df).first()
@@ -56,6 +57,7 @@ def test_conversion_pivot_edges(spark):
 
 
 def test_rounding_is_half_away_from_zero(spark):
+    # Made-up purchases whose means sit exactly on half a cent.
     df = spark.createDataFrame([("purchase", "X", 1.005), ("purchase", "X", 1.0), ("purchase", "Y", 0.01),
                                 ("purchase", "Y", 0.02)], "event_type string, country string, price double")
     out = {r.country: (r.revenue, r.aov) for r in metrics.revenue_by_country(df).collect()}

@@ -33,6 +33,7 @@ def test_top_sensors_multiset(spark, data_root):
 
 
 def test_rule_points(spark):
+    # Made-up card transactions covering each rule and NULL inputs.
     rows = [("t1", 1000.0, 0, "travel", 1), ("t2", 999.0, 1, "fuel", 0), ("t3", 1000.0, 1, "electronics", None),
             ("t4", None, None, None, 1), ("t5", 5.0, 0, "Electronics", 0)]
     df = spark.createDataFrame(rows, "txn_id string, amount double, is_international int,"
@@ -45,6 +46,7 @@ def test_rule_points(spark):
 
 
 def test_anomaly_threshold_and_rate(spark):
+    # Made-up readings around the threshold.
     df = spark.createDataFrame([("a", 79.99), ("a", 80.0), ("b", None)], "sensor_id string, pm25 double")
     flagged = risk.flag_anomalies(df)
     assert [r.is_anomaly for r in flagged.orderBy("pm25").collect()] == [0, 0, 1]

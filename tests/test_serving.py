@@ -21,6 +21,7 @@ def test_kpi_daily_is_in_date_order(spark, sf_small):
 
 
 def test_kpi_totals_counts_midnight_session_twice(spark):
+    # Made-up events: a session across midnight, a crawler, a missing user and a junk time.
     events = spark.createDataFrame(
         [("e1", "u1", "s1", "view", "p1", 1, 5.0, "2026-03-01 23:59:00", "Mozilla"),
          ("e2", "u1", "s1", "purchase", "p1", 2, 5.0, "2026-03-02 00:01:00", "Mozilla"),
