@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.operators import quality
 from shoplake.plans import cleaning
@@ -63,8 +64,7 @@ def test_session_without_purchase(spark):
     rows = [("s1", "u1", "view", None, "2026-03-01 10:00:00"), ("s1", "u2", "view", None, "2026-03-01 10:05:00"),
             ("s2", "u3", "view", 0.0, "2026-03-01 10:00:00"), ("s2", "u3", "purchase", 5.0, "2026-03-01 10:00:30")]
     df = spark.createDataFrame(rows, "session_id string, user_id string, event_type string, revenue double,"
-                                     " event_ts string").withColumn("event_ts", __import__(
-                                         "pyspark.sql.functions", fromlist=["x"]).to_timestamp("event_ts"))
+                                     " event_ts string").withColumn("event_ts", F.to_timestamp("event_ts"))
     out = {r.session_id: r for r in cleaning.session_features(df).collect()}
     assert out["s1"].has_purchase == 0 and out["s1"].session_revenue is None and out["s1"].users_in_session == 2
     assert out["s2"].has_purchase == 1 and out["s2"].time_to_purchase_seconds == 30
