@@ -68,3 +68,9 @@ def test_session_without_purchase(spark):
     out = {r.session_id: r for r in cleaning.session_features(df).collect()}
     assert out["s1"].has_purchase == 0 and out["s1"].session_revenue is None and out["s1"].users_in_session == 2
     assert out["s2"].has_purchase == 1 and out["s2"].time_to_purchase_seconds == 30
+
+
+def test_product_performance_is_ordered_by_revenue(spark, data_root):
+    revenue = [r.total_revenue for r in cleaning.product_performance_from_tables(spark, f"{data_root}/sf0.01").collect()]
+    non_null = [v for v in revenue if v is not None]
+    assert non_null == sorted(non_null, reverse=True) and revenue[:len(non_null)] == non_null

@@ -109,3 +109,16 @@ def test_csv_files_split_across_tasks_keep_every_line(spark, tmp_dir):
     assert by_id["e42"].price == 0.25 and by_id["e42"].user_id == "u3" and by_id["e42"].file_name == "d/big.csv"
     assert by_id["x1"].price is None and by_id["x1"].country is None and by_id["x1"].file_name == "small a+b%.csv"
     assert "z" not in by_id and "event_id" not in by_id
+
+
+def test_sorted_outputs_keep_their_order(spark, data_root):
+    root = f"{data_root}/sf0.1"
+    rows = [(r.country, r.event_type) for r in retail.counts_by_country_event_type(spark, root).collect()]
+    key = [((c is not None, c or ""), (t is not None, t or "")) for c, t in rows]
+    assert key == sorted(key)
+    revenue = [r.revenue for r in retail.revenue_by_country(spark, root).collect()]
+    assert revenue == sorted(revenue, reverse=True)
+    top = [r.revenue for r in retail.top_products(spark, root).collect()]
+    assert top == sorted(top, reverse=True) and len(top) == 10
+    ts = [r.event_ts for r in retail.earliest_events(spark, root).collect()]
+    assert ts == sorted(ts)

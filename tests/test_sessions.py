@@ -207,3 +207,13 @@ def test_cluster_profile_matches_its_clusters(spark, dataset):
         assert r.sessions == len(part)
         assert math.isclose(r.mean_views, part["views"].mean(), rel_tol=1e-9)
         assert math.isclose(r.purchase_rate, part["label_purchase_24h"].mean(), rel_tol=1e-9)
+
+
+def test_every_scaled_feature_divides_by_sample_std(spark, dataset):
+    rows = complete_rows(dataset)
+    keys = ["session_id", "user_id", "country", "channel"]
+    pdf = clusters.scaled_columns(rows).toPandas().merge(rows.toPandas(), on=keys)
+    for c in purchase.NUMERIC_FEATURES:
+        std = pdf[c].astype(float).std(ddof=1)
+        want = pdf[c].astype(float) / std if std else pdf[c] * 0.0
+        assert ((pdf[f"scaled_{c}"] - want).abs() <= 1e-9 * (1 + want.abs())).all()
