@@ -1,8 +1,8 @@
 """Streaming clickstream jobs over a landing folder of JSON-lines files.
 
 Cleaning is stateless: the batch expressions run unchanged on every
-micro-batch and rows are appended to Parquet. Channel counts are a watermarked
-windowed aggregate: each window is emitted once, when the watermark passes its
+micro-batch and rows are appended to Parquet. Channel counts are watermarked
+windowed counts: each window is emitted once, when the watermark passes its
 end, and rows arriving after that are dropped, so the state stays bounded.
 """
 
@@ -44,21 +44,78 @@ def clean_stream(events: DataFrame) -> DataFrame:
     )
 
 
-def channel_window_counts(events: DataFrame, size: str = "10 minutes", delay: str = "5 minutes") -> DataFrame:
-    """Bot-free events per tumbling window and channel, with a watermark of ``delay``.
+def _bot_free_times(events: DataFrame) -> DataFrame:
+    """Bot-free rows with a parsable time (``ts``) and a filled channel."""
+    return (quality.fill_defaults(quality.filter_bots(events), cols=("channel",))
+            .withColumn("ts", parse_timestamp("event_ts")).where(F.col("ts").isNotNull()))
+
+
+def channel_window_counts_builtin(events: DataFrame, size: str = "10 minutes",
+                                  delay: str = "5 minutes") -> DataFrame:
+    """Bot-free events per tumbling window and channel with Spark's built-in watermarked aggregate.
 
-    Rows without a parsable time are ignored. In append mode a window is
-    written once, after the watermark (latest time seen minus ``delay``)
-    passes its end; rows for windows already closed are dropped.
+    In append mode a window is written once, after the watermark (latest time
+    seen minus ``delay``) passes its end. Spark judges late rows against the
+    watermark of the previous micro-batch, so a row arriving in the very batch
+    whose watermark closes its window still counts; ``channel_window_counts``
+    applies the stricter rule.
     """
-    rows = (quality.fill_defaults(quality.filter_bots(events), cols=("channel",))
-            .withColumn("ts", parse_timestamp("event_ts")).where(F.col("ts").isNotNull()))
-    counts = (rows.withWatermark("ts", delay)
+    counts = (_bot_free_times(events).withWatermark("ts", delay)
               .groupBy(F.window("ts", size).alias("w"), "channel").agg(F.count(F.lit(1)).alias("events")))
     return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                          "channel", "events")
 
 
+def _count_until_closed(key, batches, state):
+    """State function: count a window's rows until the watermark passes its end, then emit once.
+
+    Rows whose window the current watermark has already closed are dropped.
+    The count waits in state with an event-time timeout at the window end.
+    """
+    import pandas as pd
+
+    start_s, end_s, channel = int(key[0]), int(key[1]), key[2]
+    if state.hasTimedOut:
+        count = int(state.get[0])
+        state.remove()
+        yield pd.DataFrame({"start_s": [start_s], "end_s": [end_s], "channel": [channel], "events": [count]})
+        return
+    arrived = sum(len(b) for b in batches)
+    if end_s * 1000 <= state.getCurrentWatermarkMs():
+        return
+    count = int(state.get[0] if state.exists else 0) + int(arrived)
+    state.update((count,))
+    state.setTimeoutTimestamp(end_s * 1000 - 1)
+
+
+def channel_window_counts(events: DataFrame, size: str = "10 minutes", delay: str = "5 minutes") -> DataFrame:
+    """Bot-free events per tumbling window and channel, each window emitted once.
+
+    The watermark is the latest time of earlier micro-batches minus ``delay``.
+    A row whose window end is at or before the current watermark is dropped;
+    a window is emitted when the watermark reaches its end. Spark's built-in
+    aggregate judges lateness one micro-batch later, so the count is kept by
+    ``applyInPandasWithState``: per (window, channel) state holding a count,
+    the current watermark from the state handle, and an event-time timeout
+    at the window end. Python runs once per window and channel per
+    micro-batch, on a count, never per row. Rows without a parsable time are
+    ignored.
+    """
+    rows = _bot_free_times(events).withWatermark("ts", delay)
+    windowed = rows.select(F.window("ts", size), "channel")
+    # The window struct carries the watermark into the state operator; Spark's own late filter
+    # on it compares the window end with an older watermark, so it only drops rows the rule
+    # below drops too.
+    keyed = windowed.select("window", "channel", F.unix_seconds(F.col("window.start")).alias("start_s"),
+                            F.unix_seconds(F.col("window.end")).alias("end_s"))
+    counted = keyed.groupBy("start_s", "end_s", "channel").applyInPandasWithState(
+        _count_until_closed, "start_s long, end_s long, channel string, events long", "count long",
+        "append", "EventTimeTimeout")
+    return counted.select(F.timestamp_seconds("start_s").alias("window_start"),
+                          F.timestamp_seconds("end_s").alias("window_end"), "channel",
+                          F.col("events").cast("bigint").alias("events"))
+
+
 def start_append(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                  state_partitions: int | None = None) -> StreamingQuery:
     """Append finished rows to a Parquet table; the checkpoint makes restarts exactly-once."""

@@ -102,3 +102,29 @@ def test_decode_keeps_good_fields(spark):
     assert out[1].quantity == 2 and out[1].event_ts is None
     assert out[2].order_id is None and out[3].order_id is None
     assert order_source.order_rows(order_source.decode_orders(msgs)).count() == 0
+
+
+def test_late_rows_are_judged_against_the_current_watermark(spark, tmp_dir):
+    # Made-up files, one per micro-batch: the third holds a row whose window the second closed,
+    # and a row behind the watermark whose window is still open.
+    land = os.path.join(tmp_dir, "land")
+    for i, times in enumerate([["10:00:00"], ["10:30:00"], ["10:05:00", "10:27:00"], ["10:31:00"]]):
+        _land(land, f"f{i}.json", [_event(t) for t in times], i)
+
+    def counts(frame) -> dict:
+        return {str(r.window_start)[11:16]: r.events for r in frame.collect()}
+
+    strict = clickstream.run_channel_counts(spark, land, os.path.join(tmp_dir, "o1"), os.path.join(tmp_dir, "c1"))
+    assert counts(strict) == {"10:00": 1}
+    rows = clickstream.channel_window_counts_builtin(clickstream.landing_stream(spark, land, 1))
+    q = clickstream.start_append(rows, os.path.join(tmp_dir, "o2"), os.path.join(tmp_dir, "c2"), state_partitions=2)
+    q.awaitTermination()
+    assert counts(spark.read.parquet(os.path.join(tmp_dir, "o2"))) == {"10:00": 2}
+
+
+def test_row_behind_watermark_in_open_window_counts(spark, tmp_dir):
+    land = os.path.join(tmp_dir, "land")
+    for i, times in enumerate([["10:00:00"], ["10:29:00"], ["10:24:00", "10:31:00"], ["10:50:00"]]):
+        _land(land, f"f{i}.json", [_event(t) for t in times], i)
+    out = clickstream.run_channel_counts(spark, land, os.path.join(tmp_dir, "o"), os.path.join(tmp_dir, "c"))
+    assert {str(r.window_start)[11:16]: r.events for r in out.collect()} == {"10:00": 1, "10:20": 2, "10:30": 1}
