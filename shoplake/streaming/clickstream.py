@@ -98,7 +98,9 @@ def channel_window_counts(events: DataFrame, size: str = "10 minutes", delay: st
     ``applyInPandasWithState``: per (window, channel) state holding a count,
     the current watermark from the state handle, and an event-time timeout
     at the window end. Python runs once per window and channel per
-    micro-batch, on a count, never per row. Rows without a parsable time are
+    micro-batch: it receives that window's new rows as a stream of Arrow
+    batches and only counts them, so even a window holding a third of all
+    rows is never held in memory at once. Rows without a parsable time are
     ignored.
     """
     rows = _bot_free_times(events).withWatermark("ts", delay)
