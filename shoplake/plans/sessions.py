@@ -53,11 +53,9 @@ def one_hot_categories(spark: SparkSession, root: str) -> DataFrame:
 def assemble_features(spark: SparkSession, root: str) -> DataFrame:
     """Model input arrays of complete rows, with category slots indexed over all rows."""
     dataset = materialized_dataset(spark, root)
-    encoded = purchase.one_hot(dataset)
-    rows = complete_rows(encoded)
-    features = F.concat("country_vec", "channel_vec",
-                        F.array(*[F.col(c).cast("double") for c in purchase.NUMERIC_FEATURES]))
-    return rows.select(*GROUP_KEYS, features.alias("features"))
+    rows = complete_rows(purchase.encode(dataset))
+    assembled = purchase.feature_assembler().transform(rows)
+    return assembled.select(*GROUP_KEYS, vector_to_array("features").alias("features"))
 
 
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
