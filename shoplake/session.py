@@ -54,7 +54,6 @@ def shared_dir(spark: SparkSession) -> str:
     if not current:
         current = tempfile.mkdtemp(prefix="shoplake-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
-        spark.sparkContext.setCheckpointDir(current)
     return current
 
 
