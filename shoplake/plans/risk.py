@@ -58,14 +58,14 @@ SELECT tp, fp, tn, fn,
 
 EVALUATE_AUC_SQL = f"""WITH s AS (
   SELECT risk_score AS score, label_is_fraud AS y FROM ({FRAUD_RISK_SCORES_SQL}) WHERE label_is_fraud IN (0, 1)),
-counts AS (SELECT count_if(y = 1) AS positives, count_if(y = 0) AS negatives FROM s),
-wsum AS (
-  SELECT sum(pc.c * nc.c * CASE WHEN pc.score > nc.score THEN 1.0 WHEN pc.score = nc.score THEN 0.5 ELSE 0.0 END) AS u
-  FROM (SELECT score, count(*) AS c FROM s WHERE y = 1 GROUP BY 1) pc,
-       (SELECT score, count(*) AS c FROM s WHERE y = 0 GROUP BY 1) nc)
-SELECT positives, negatives,
-  CASE WHEN positives > 0 AND negatives > 0 THEN (SELECT u FROM wsum) / (positives * negatives) END AS auc
-FROM counts"""
+g AS (SELECT score, count_if(y = 1) AS pos, count_if(y = 0) AS neg FROM s GROUP BY score),
+w AS (SELECT pos, neg, coalesce(sum(neg) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0)
+  AS neg_below FROM g),
+t AS (SELECT coalesce(sum(pos), 0) AS positives, coalesce(sum(neg), 0) AS negatives,
+  sum(pos * (neg_below + 0.5 * neg)) AS u FROM w)
+SELECT CAST(positives AS BIGINT) AS positives, CAST(negatives AS BIGINT) AS negatives,
+  CASE WHEN positives > 0 AND negatives > 0 THEN u / (positives * negatives) END AS auc
+FROM t"""
 
 FLAG_SENSOR_ANOMALIES_SQL = """SELECT sensor_id, reading_ts, pm25, zone,
   CAST(CASE WHEN pm25 >= 80 THEN 1 ELSE 0 END AS INTEGER) AS is_anomaly FROM air_readings"""
