@@ -6,6 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.operators.enrich import join_dimension
 from shoplake.operators.sessions import build_baskets
 
 MIN_SUPPORT = 0.01
@@ -43,9 +44,5 @@ def category_rules(events: DataFrame, catalog: DataFrame, **kw) -> DataFrame:
     """
     cats = catalog.where(F.col("category").isNotNull()).select("product_id", "category")
     purchases = events.where(F.col("event_type") == "purchase").select("session_id", "product_id", "event_type")
-    joined = purchases.join(F.broadcast(cats) if _small(cats) else cats, "product_id", "inner")
+    joined = join_dimension(purchases, cats, "product_id", how="inner")
     return association_rules(build_baskets(joined, item="category"), **kw)
-
-
-def _small(df: DataFrame, max_rows: int = 500_000) -> bool:
-    return df.count() <= max_rows
