@@ -217,3 +217,22 @@ def test_every_scaled_feature_divides_by_sample_std(spark, dataset):
         std = pdf[c].astype(float).std(ddof=1)
         want = pdf[c].astype(float) / std if std else pdf[c] * 0.0
         assert ((pdf[f"scaled_{c}"] - want).abs() <= 1e-9 * (1 + want.abs())).all()
+
+
+def test_null_session_rows_spread_and_masked(spark):
+    from shoplake.operators.dataset import session_dataset
+    # Made-up events: a third of the rows have no session id, spread over many users.
+    cols = ("event_id, user_id, session_id, event_type, product_id, qty, price, country, channel,"
+            " event_ts, user_agent")
+    rows = [(f"n{i}", f"u{i % 50}", None, "purchase" if i % 7 == 0 else "view", f"p{i % 9}", 1, 1.0, "US",
+             "paid", f"2026-03-01 10:{i % 60:02d}:00", "Mozilla") for i in range(300)]
+    rows += [(f"s{i}", "u1", f"s{i % 20}", "view", "p1", 1, 1.0, "US", "paid",
+              f"2026-03-01 11:{i % 60:02d}:00", "Mozilla") for i in range(600)]
+    schema = ", ".join(f"{c.strip()} {'int' if c.strip() == 'qty' else 'double' if c.strip() == 'price' else 'string'}"
+                       for c in cols.split(","))
+    out = session_dataset(spark.createDataFrame(rows, schema).repartition(8)).collect()
+    nulls = [r for r in out if r.session_id is None]
+    assert len(nulls) == 50 and sum(r.events_total for r in nulls) == 300
+    assert all(r.session_start_ts is None and r.label_purchase_24h == 0 for r in nulls)
+    real = [r for r in out if r.session_id is not None]
+    assert len(real) == 20 and all(r.session_start_ts is not None for r in real)
