@@ -159,22 +159,27 @@ def run_curation(spark: SparkSession, clean_path: str, catalog_json: str, curate
 # Queries over a warehouse folder, taking the tables as landed rows.
 
 def cleaned_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned clickstream rows of a warehouse folder's ``site_events`` (flag, drop bad rows, dedup, fill)."""
     return clean_events(tables.site_events(spark, root))[0]
 
 
 def enriched_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaned rows joined to ``product_catalog`` with revenue and event date."""
     return enrich_cleaned(cleaned_from_tables(spark, root), tables.product_catalog(spark, root))
 
 
 def daily_funnel_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Daily funnel per channel over the cleaned rows, with exact distinct users."""
     return daily_funnel(cleaned_from_tables(spark, root))
 
 
 def daily_funnel_approx_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Daily funnel per channel with distinct users counted by HyperLogLog++."""
     return daily_funnel(cleaned_from_tables(spark, root), approx=True)
 
 
 def product_performance_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Daily purchase performance per product, category and brand."""
     return product_performance(enriched_from_tables(spark, root))
 
 
@@ -184,6 +189,7 @@ def curated_quality_gate_from_tables(spark: SparkSession, root: str) -> DataFram
 
 
 def session_features_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Per-session features over the enriched rows."""
     return session_features(enriched_from_tables(spark, root))
 
 

@@ -52,6 +52,7 @@ def flagged_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_event_validity(spark: SparkSession, root: str) -> DataFrame:
+    """Every event with its parsed time and validity flags (selected columns)."""
     return flagged_events(spark, root).select(*FLAGGED_COLUMNS)
 
 
@@ -79,10 +80,12 @@ def dedup_latest_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def duplicate_event_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Event ids found on two or more rows, with their counts."""
     return quality.duplicate_keys(_events(spark, root), "event_id")
 
 
 def profile_nulls(spark: SparkSession, root: str) -> DataFrame:
+    """Row count, NULL counts and NULL rates of the landed events."""
     return quality.profile_nulls(_events(spark, root))
 
 
@@ -96,6 +99,7 @@ def derive_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def attach_session_start(spark: SparkSession, root: str) -> DataFrame:
+    """Each event with its parsed time and its session's earliest time."""
     events = _events(spark, root).select("event_id", "session_id",
                                          parse_timestamp("event_ts").alias("ts"))
     return sessions.attach_session_start(events).select("event_id", "session_id", "ts",
@@ -103,6 +107,7 @@ def attach_session_start(spark: SparkSession, root: str) -> DataFrame:
 
 
 def session_label(spark: SparkSession, root: str) -> DataFrame:
+    """Per session, 1 when it holds a purchase, else 0."""
     return sessions.session_label(_events(spark, root))
 
 
@@ -113,6 +118,7 @@ def build_baskets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def enrich_events_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every event with catalog category and brand, unmatched events kept."""
     events = _events(spark, root)
     return enrich_catalog(events, tables.product_catalog(spark, root)).select(
         *events.columns, "category", "brand")
@@ -124,6 +130,7 @@ def rebalance(df: DataFrame, wide: int = 8, narrow: int = 2) -> DataFrame:
 
 
 def rebalance_partitions(spark: SparkSession, root: str) -> DataFrame:
+    """The events spread over eight partitions, then merged into two."""
     return rebalance(_events(spark, root))
 
 

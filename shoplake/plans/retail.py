@@ -28,22 +28,27 @@ def _retail(spark: SparkSession, root: str) -> DataFrame:
 
 
 def counts_by_event_type(spark: SparkSession, root: str) -> DataFrame:
+    """Retail rows per event type."""
     return metrics.counts_by(_retail(spark, root), "event_type")
 
 
 def counts_by_country_event_type(spark: SparkSession, root: str) -> DataFrame:
+    """Retail rows per country and event type, sorted by both."""
     return metrics.counts_by_country_event_type(_retail(spark, root))
 
 
 def conversion_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """View and purchase counts side by side with their conversion rate."""
     return metrics.conversion_pivot(_retail(spark, root))
 
 
 def retail_kpis(spark: SparkSession, root: str) -> DataFrame:
+    """The one-row retail KPI record."""
     return metrics.retail_kpis(_retail(spark, root))
 
 
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded purchase revenue, order value and purchase count per country."""
     return metrics.revenue_by_country(_retail(spark, root))
 
 
@@ -64,19 +69,23 @@ def enrich_with_categories(rows: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def revenue_by_country_category(spark: SparkSession, root: str) -> DataFrame:
+    """Rounded purchase revenue per country and catalog category."""
     enriched = enrich_with_categories(_retail(spark, root), tables.product_catalog(spark, root))
     return metrics.revenue_by_country_category(enriched)
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """The ten products with the highest rounded purchase revenue."""
     return metrics.top_products(_retail(spark, root))
 
 
 def earliest_events(spark: SparkSession, root: str) -> DataFrame:
+    """The five earliest retail rows."""
     return metrics.earliest_events(_retail(spark, root))
 
 
 def cached_country_aggregates(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and mean price per country from one shared purchase table."""
     return metrics.country_aggregates(_retail(spark, root))
 
 

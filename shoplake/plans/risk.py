@@ -27,15 +27,18 @@ def evaluate_auc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def flag_sensor_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Every air reading with its anomaly flag."""
     return risk.flag_anomalies(tables.air_readings(spark, root)).select(
         "sensor_id", "reading_ts", "pm25", "zone", "is_anomaly")
 
 
 def anomaly_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, anomalies and their ratio over the whole table."""
     return risk.anomaly_rate(flag_sensor_anomalies(spark, root))
 
 
 def top_anomalous_sensors(spark: SparkSession, root: str) -> DataFrame:
+    """The three sensors with the most anomalous readings."""
     return risk.top_anomalous_sensors(flag_sensor_anomalies(spark, root))
 
 

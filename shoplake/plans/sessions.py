@@ -31,6 +31,7 @@ def build_session_dataset(spark: SparkSession, landing_root: str, dataset_path:
 
 
 def dataset_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Per-session feature rows built from a warehouse folder's ``site_events``."""
     return session_dataset(tables.site_events(spark, root))
 
 
@@ -42,10 +43,12 @@ def materialized_dataset(spark: SparkSession, root: str) -> DataFrame:
 
 
 def index_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Frequency-ordered indexes of the dataset's countries and channels."""
     return purchase.category_indexes(dataset_from_tables(spark, root))
 
 
 def one_hot_categories(spark: SparkSession, root: str) -> DataFrame:
+    """Country and channel indicator arrays per session row."""
     out = purchase.one_hot(dataset_from_tables(spark, root))
     return out.select(*GROUP_KEYS, "country_vec", "channel_vec")
 
@@ -59,6 +62,7 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
+    """The five numerics of complete session rows scaled by their sample deviation."""
     return clusters.scaled_columns(complete_rows(dataset_from_tables(spark, root)))
 
 
@@ -104,6 +108,7 @@ def _trained_from_tables(spark: SparkSession, root: str) -> TrainingResult:
 
 
 def train_purchase_model_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Train, score and save the purchase model on a warehouse folder; returns the scored rows."""
     return _trained_from_tables(spark, root).scored
 
 
@@ -137,6 +142,7 @@ def holdout_auc(sessions: DataFrame, train_share: float = 0.8, seed: int = 7) ->
 
 
 def purchase_model_holdout_auc(spark: SparkSession, root: str) -> DataFrame:
+    """ROC AUC of the purchase model on a random 20% held out from fitting."""
     return holdout_auc(complete_rows(materialized_dataset(spark, root)))
 
 
@@ -155,6 +161,7 @@ def save_and_reload(model: PipelineModel, sessions: DataFrame, path: str) -> Dat
 
 
 def save_reload_model(spark: SparkSession, root: str) -> DataFrame:
+    """Scores of the purchase model before saving and after loading it back."""
     sessions = complete_rows(materialized_dataset(spark, root))
     return save_and_reload(purchase.train(sessions), sessions, scratch_path(spark, "purchase-model"))
 
@@ -179,10 +186,12 @@ def basket_rules_job(spark: SparkSession, landing_root: str) -> DataFrame:
 
 
 def basket_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Association rules between products bought in the same session."""
     return baskets.product_rules(tables.site_events(spark, root))
 
 
 def category_affinity_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Association rules between catalog categories bought in the same session."""
     return baskets.category_rules(tables.site_events(spark, root), tables.product_catalog(spark, root))
 
 

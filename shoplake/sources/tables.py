@@ -24,24 +24,30 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def site_events(spark: SparkSession, root: str) -> DataFrame:
+    """The landed clickstream events."""
     return table(spark, root, "site_events")
 
 
 def product_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The product reference data."""
     return table(spark, root, "product_catalog")
 
 
 def card_txns(spark: SparkSession, root: str) -> DataFrame:
+    """Card transactions with fraud labels."""
     return table(spark, root, "card_txns")
 
 
 def air_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Air-quality sensor readings."""
     return table(spark, root, "air_readings")
 
 
 def order_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Order messages as read from the order topic."""
     return table(spark, root, "order_feed")
 
 
 def landing_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landed retail CSV batches, one row per file."""
     return table(spark, root, "landing_files")
