@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import parse_timestamp
-from shoplake.session import use_utc
+from shoplake.session import scratch_path, use_utc
 
 # Column names a retail batch must carry, in their expected order.
 RETAIL_COLUMNS = ("event_id", "user_id", "session_id", "event_type", "product_id", "country",
@@ -188,15 +188,20 @@ def read_raw_retail_csv(spark: SparkSession, root: str, expected: Sequence[str]
     taken by position. Each file's header is read on its own (first line only)
     and joined to its lines by file name, which maps positions to names and
     leaves out files whose header drifted. The header table has one row per
-    file and is broadcast after a size check, so a file holding a third of all
-    rows still spreads over many tasks.
+    file, is read once and written to the shared folder, and is broadcast
+    after a size check, so a file holding a third of all rows still spreads
+    over many tasks.
     """
     from shoplake.operators.enrich import join_dimension
 
     use_utc(spark)
     n = len(expected)
-    headers = (read_headers(spark, root).select("file_name", header_names("body").alias("_header"))
-               .where(conforming(F.col("_header"), expected)))
+    # The header table is small (one row per file) but costs a read per file, so it is written
+    # once to the shared folder and both the size check and the join read that copy.
+    header_path = scratch_path(spark, "csv-headers")
+    (read_headers(spark, root).select("file_name", header_names("body").alias("_header"))
+     .where(conforming(F.col("_header"), expected)).write.parquet(header_path))
+    headers = spark.read.parquet(header_path)
     positional = ", ".join(f"_f{i} string" for i in range(n))
     lines = (spark.read.option("header", True).option("recursiveFileLookup", True).schema(positional)
              .csv(root))
