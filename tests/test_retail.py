@@ -122,3 +122,17 @@ def test_sorted_outputs_keep_their_order(spark, data_root):
     assert top == sorted(top, reverse=True) and len(top) == 10
     ts = [r.event_ts for r in retail.earliest_events(spark, root).collect()]
     assert ts == sorted(ts)
+
+
+def test_csv_folder_with_only_drifted_files_reads_empty(spark, tmp_dir):
+    import os
+
+    from shoplake.sources import landed_csv
+    root = os.path.join(tmp_dir, "landing")
+    os.makedirs(root)
+    # Made-up batch whose header drifted.
+    with open(os.path.join(root, "a.csv"), "w") as fh:
+        fh.write("event_id,user_id,session_id,event_type,product_id,country,timestamp,price\ne,u,s,view,p,US,x,1\n")
+    df = landed_csv.read_retail_csv(spark, root)
+    assert df.count() == 0
+    assert df.columns == list(landed_csv.RETAIL_COLUMNS) + ["file_name"]
