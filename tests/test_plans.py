@@ -72,3 +72,9 @@ def test_empty_inputs(spark, tmp_dir):
     lake_df = spark.createDataFrame([], "event_date date, country string, event_id string")
     assert lake.slice_count(lake_df, "2026-03-10", "US").count() == 0
     assert metrics.row_count(empty).first().rows == 0
+
+
+def test_except_against_own_filter_plans_no_join(spark, sf_small):
+    plan = _plan(clickstream.except_distinct_rows(spark, sf_small))
+    assert "Join" not in plan
+    assert len(re.findall(r"FileScan parquet", plan)) == 1
