@@ -23,3 +23,24 @@ def test_kpi_daily_job_writes_table(spark, sf_small, tmp_dir):
     got = spark.read.parquet(out)
     want = serving.kpi_daily_from_tables(spark, sf_small)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_channel_counts_job(spark, tmp_dir):
+    import json
+
+    from shoplake.__main__ import main
+
+    land = os.path.join(tmp_dir, "land")
+    os.makedirs(land)
+    # Made-up landed events, one file per micro-batch.
+    for i, t in enumerate(["10:01:00", "10:09:00", "10:30:00"]):
+        path = os.path.join(land, f"f{i}.json")
+        with open(path, "w") as fh:
+            fh.write(json.dumps({"event_id": f"e{i}", "channel": "paid", "event_ts": f"2026-03-01 {t}",
+                                 "user_agent": "Mozilla"}) + "\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = os.path.join(tmp_dir, "counts")
+    assert main(["channel-counts", "--landing", land, "--out", out,
+                 "--checkpoint", os.path.join(tmp_dir, "ck")], spark=spark) == 0
+    rows = spark.read.parquet(out).collect()
+    assert [(str(r.window_start)[11:16], r.channel, r.events) for r in rows] == [("10:00", "paid", 2)]
