@@ -159,8 +159,8 @@ def common_pairs(docs: DataFrame) -> np.ndarray:
                                                  names=["pair", "docs"])
 
     found = (sample.mapInArrow(count, "pair long, docs long").groupBy("pair").agg(F.sum("docs").alias("docs"))
-             .where(F.col("docs") >= max(2, COMMON * SAMPLE)).select("pair").toPandas())
-    return np.sort(found["pair"].to_numpy(np.int64).view(U64))
+             .where(F.col("docs") >= max(2, COMMON * SAMPLE)).select("pair").toArrow())
+    return np.sort(found["pair"].to_numpy().astype(np.int64).view(U64))
 
 
 def bucketed(docs: DataFrame, width: int, common: np.ndarray, buckets: int) -> DataFrame:
@@ -283,9 +283,9 @@ def marks(shared: DataFrame) -> np.ndarray:
     """A bit table of fixed size in which every key of ``shared`` is marked."""
     slot = F.col("key_a").bitwiseAND(F.lit((1 << MARK_BITS) - 1))
     bits = (shared.groupBy(F.shiftright(slot, 6).alias("word"))
-            .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(key_a & 63 as int))")).alias("bits")).toPandas())
+            .agg(F.bit_or(F.expr("shiftleft(1L, cast(key_a & 63 as int))")).alias("bits")).toArrow())
     table = np.zeros(1 << (MARK_BITS - 6), np.int64)
-    table[bits["word"]] = bits["bits"]
+    table[bits["word"].to_numpy()] = bits["bits"].to_numpy()
     return table.view(U64)
 
 
