@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 from shoplake.llm.components import stored
 
 U64 = np.uint64
-BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse modulo 2**64
+BASE = U64(0x9E3779B97F4A7C15)
+HASHED_LETTERS = 64
 # Text bytes handled at once; a longer text is a block of its own.
 BLOCK_BYTES = 4 << 20
 # Documents, at most, on which common word pairs are looked for, and the share that makes a pair common.
-SAMPLE = 20_000
+SAMPLE = 10_000
 COMMON = 1 / 1000
 # Packed strings with shared windows are marked in a bit table of this many bits (8 MB).
 MARK_BITS = 26
@@ -43,19 +44,20 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> U64(31))
 
 
-class Powers:
-    """Powers of the hash base and of its inverse, as many as the longest text so far needs."""
+def word_hashes(letters: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of each word, from its length and first letters.
 
-    up = down = np.ones(1, U64)
-
-    @classmethod
-    def of(cls, size: int) -> tuple[np.ndarray, np.ndarray]:
-        if size > len(cls.up):
-            steps = [np.full(2 * size, base, U64) for base in (BASE, pow(BASE, -1, 1 << 64))]
-            for step in steps:
-                step[0] = 1
-            cls.up, cls.down = map(np.cumprod, steps)
-        return cls.up[:size], cls.down
+    Equal words have equal hashes. Where different ones do too, comparing the words tells them apart.
+    """
+    size = end - start
+    found = size.astype(U64)
+    left = np.arange(len(start))
+    for at in range(HASHED_LETTERS):
+        left = left[size[left] > at]
+        if not len(left):
+            break
+        found[left] = found[left] * BASE + letters[start[left] + at]
+    return mixed(found)
 
 
 class Words(NamedTuple):
@@ -78,11 +80,7 @@ class Words(NamedTuple):
         text = np.cumsum(letters[end] == 10) - (letters[end] == 10)
         full = end > start
         start, end, text = start[full], end[full], text[full]
-        if not len(start):
-            return cls(buffer, start, end, text, np.zeros(0, U64))
-        up, down = Powers.of(len(letters))
-        sums = np.add.reduceat(np.where(gap, 0, letters).astype(U64) * up, start)
-        return cls(buffer, start, end, text, mixed(sums * down[start]))
+        return cls(buffer, start, end, text, word_hashes(letters, start, end))
 
     def windows(self, width: int) -> np.ndarray:
         """Which words begin a window that lies in one text."""
@@ -328,7 +326,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     docs = docs.select(
         F.col(id_col).alias("doc_id"), F.coalesce(F.col(id_col).cast("long"), F.lit(LAST)).alias("rank"),
         F.xxhash64(text_col).alias("version"), F.coalesce(text_col, F.lit("")).alias("text"))
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     common = common_pairs(docs)
     packed = bucketed(docs, width, common, buckets).repartition("bucket").sortWithinPartitions("bucket")
     shared = stored(counted(packed, width), "shared-windows")
