@@ -28,7 +28,7 @@ PIECES = regex.compile(
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 ID_BYTES = 4
 # Entries of each table that a worker remembers. They bound its memory, not what it can encode.
-REMEMBERED = 500_000
+REMEMBERED = 300_000
 # Tokens decoded at once, and bytes gathered before a batch goes back to Spark.
 DECODED = 1 << 18
 BATCH_BYTES = 16 << 20
