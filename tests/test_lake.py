@@ -55,6 +55,21 @@ def test_compaction_keeps_every_row(spark, tmp_dir):
         lake.compact(spark, src, src, 4)
 
 
+@pytest.mark.parametrize("files", [1, 2, 3, 4, 6])
+def test_compaction_of_tiny_files_fills_every_file(spark, tmp_dir, files):
+    src = os.path.join(tmp_dir, "tiny")
+    for n in range(files):
+        spark.range(n, n + 1).coalesce(1).write.mode("append").parquet(src)
+    out = lake.compact(spark, src, os.path.join(tmp_dir, "compact"), 4).first()
+    assert (out.files_after, out.rows_after) == (min(files, 4), files)
+
+
+def test_csv_report_keeps_spaces(spark, tmp_dir):
+    path = os.path.join(tmp_dir, "report")
+    lake.write_csv_report(spark.createDataFrame([(" US", 1), ("US ", 2), ("US", 3)], "country string, n int"), path)
+    assert sorted(r.value for r in spark.read.text(path).collect()) == [" US,1", "US ,2", "US,3", "country,n"]
+
+
 def test_quarantine_copies_drifted_files_and_is_rerunnable(spark, tmp_dir):
     landing = os.path.join(tmp_dir, "landing")
     os.makedirs(os.path.join(landing, "d"))
