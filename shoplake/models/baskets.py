@@ -6,7 +6,6 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplake.operators.enrich import join_dimension
 from shoplake.operators.sessions import build_baskets
 
 MIN_SUPPORT = 0.01
@@ -44,5 +43,5 @@ def category_rules(events: DataFrame, catalog: DataFrame, **kw) -> DataFrame:
     """
     cats = catalog.where(F.col("category").isNotNull()).select("product_id", "category")
     purchases = events.where(F.col("event_type") == "purchase").select("session_id", "product_id", "event_type")
-    joined = join_dimension(purchases, cats, "product_id", how="inner")
+    joined = purchases.join(cats, "product_id")
     return association_rules(build_baskets(joined, item="category"), **kw)

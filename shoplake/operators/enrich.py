@@ -5,31 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 500_000
-
-
-def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "left",
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Left-join a dimension on ``key``, broadcasting it only after a size check.
-
-    The dimension's rows are counted first (one cheap job over a small table).
-    Up to ``max_broadcast_rows`` it is broadcast, so the large fact side is
-    never shuffled and a hot key cannot pile up in one task. Above that the
-    join is left to a sort-merge join, where adaptive execution splits skewed
-    partitions of the fact side.
-    """
-    n = dim.count()
-    right = F.broadcast(dim) if n <= max_broadcast_rows else dim
-    return fact.join(right, on=key, how=how)
-
 
 def enrich_catalog(events: DataFrame, catalog: DataFrame, key: str = "product_id",
                    columns: tuple[str, ...] = ("category", "brand")) -> DataFrame:
     """Add catalog columns by exact product id, keeping events without a match.
 
     A NULL or unknown product keeps its row with NULL catalog columns; a key
-    listed twice in the catalog pairs the event with both rows.
+    listed twice in the catalog pairs the event with both rows. Spark broadcasts the catalog while it
+    is under the session's threshold; beyond it, adaptive execution splits a hot product's events.
     """
     dim = catalog.select(key, *columns).where(F.col(key).isNotNull())
-    return join_dimension(events, dim, key)
+    return events.join(dim, key, "left")

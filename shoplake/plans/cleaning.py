@@ -49,21 +49,21 @@ def enrich_cleaned(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def daily_funnel(clean: DataFrame, approx: bool = False, rsd: float = 0.01) -> DataFrame:
+def daily_funnel(clean: DataFrame, approx: bool = False, lg_k: int = 14) -> DataFrame:
     """Per event date and channel: distinct users per funnel step and step-to-step rates.
 
     Exact counts reduce rows to distinct (date, channel, type, user) first, a
     map-side-combined aggregate, and then count per group; this avoids the
     row expansion Spark uses for several distinct aggregates at once. With
-    ``approx`` each count is a HyperLogLog++ sketch (relative standard
-    deviation ``rsd``) merged on the map side. Steps are counted independently
+    ``approx`` each count is a HyperLogLog sketch with 2**``lg_k`` registers,
+    merged on the map side. Steps are counted independently
     and rates are not clamped.
     """
     steps = ("view", "add_to_cart", "purchase")
     rows = clean.select(event_date("event_ts").alias("event_date"), "channel", "event_type", "user_id")
     if approx:
         counts = rows.groupBy("event_date", "channel").agg(*[
-            F.approx_count_distinct(F.when(F.col("event_type") == s, F.col("user_id")), rsd)
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(F.col("event_type") == s, F.col("user_id")), lg_k))
             .cast("bigint").alias(f"users_{s}") for s in steps])
     else:
         counts = rows.distinct().groupBy("event_date", "channel").agg(*[

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.operators import metrics
-from shoplake.operators.enrich import join_dimension
 from shoplake.sources import landed_csv, tables
 
 RETAIL_OUTPUT = landed_csv.RETAIL_COLUMNS
@@ -65,7 +64,7 @@ def retail_row_count(spark: SparkSession, root: str) -> DataFrame:
 def enrich_with_categories(rows: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair retail rows with every catalog row of their product (left join, size-checked broadcast)."""
     dim = catalog.where(F.col("product_id").isNotNull()).select("product_id", "category")
-    return join_dimension(rows, dim, "product_id")
+    return rows.join(dim, "product_id", "left")
 
 
 def revenue_by_country_category(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import event_date, not_bot, parse_timestamp, revenue_decimal
-from shoplake.operators.enrich import join_dimension
 from shoplake.operators.quality import drop_incomplete
 from shoplake.sources import tables
 
@@ -58,23 +57,23 @@ def catalog_listings(catalog: DataFrame, key: str = "product_id") -> DataFrame:
 
 
 def kpi_daily(events: DataFrame, catalog: DataFrame, approx_sessions: bool = False,
-              rsd: float = 0.01) -> DataFrame:
+              lg_k: int = 14) -> DataFrame:
     """Per UTC day: distinct ``sessions`` and purchase ``revenue``, in date order.
 
     Unparseable times form one row with a NULL ``event_date``. With
-    ``approx_sessions`` the distinct count is a HyperLogLog++ sketch with
-    relative standard deviation ``rsd``: sketches merge on the map side, so no
+    ``approx_sessions`` the distinct count is a HyperLogLog sketch with
+    2**``lg_k`` registers: sketches merge on the map side, so no
     (day, session) pairs are shuffled; revenue stays exact.
     """
     kept = serving_events(events).select(
         "session_id", "product_id", "event_type", "price", "qty",
         event_date(parse_timestamp("event_ts")).alias("event_date"),
     )
-    enriched = join_dimension(kept, catalog_listings(catalog), "product_id")
+    enriched = kept.join(catalog_listings(catalog), "product_id", "left")
     weight = F.coalesce(F.col("listings"), F.lit(1)).cast("decimal(10,0)")
     amount = F.when(F.col("event_type") == "purchase", revenue_decimal("price", "qty") * weight) \
         .otherwise(F.lit(0).cast("decimal(10,0)"))
-    sessions = (F.approx_count_distinct("session_id", rsd) if approx_sessions
+    sessions = (F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)) if approx_sessions
                 else F.count_distinct("session_id"))
     return (
         enriched.groupBy("event_date")
@@ -117,7 +116,6 @@ def serving_views_job(spark: SparkSession, landing_root: str, catalog: DataFrame
     Parquet (replacing the previous one) and the dashboard's two figures are
     published beside it. Returns the daily table in date order.
     """
-    from shoplake.operators.enrich import BROADCAST_MAX_ROWS
     from shoplake.sources.files import write_parquet
     from shoplake.sources.landed_json import read_landing_events_inferred
 
@@ -128,9 +126,8 @@ def serving_views_job(spark: SparkSession, landing_root: str, catalog: DataFrame
       WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL""")
     spark.sql("""CREATE OR REPLACE TEMP VIEW serving_no_bots AS
       SELECT * FROM serving_clean WHERE user_agent IS NOT NULL AND NOT contains(lower(user_agent), 'bot')""")
-    hint = "/*+ BROADCAST(c) */" if catalog.count() <= BROADCAST_MAX_ROWS else ""
-    spark.sql(f"""CREATE OR REPLACE TEMP VIEW serving_enriched AS
-      SELECT {hint} e.*, c.category, c.brand
+    spark.sql("""CREATE OR REPLACE TEMP VIEW serving_enriched AS
+      SELECT e.*, c.category, c.brand
       FROM serving_no_bots e LEFT JOIN serving_catalog c ON e.product_id = c.product_id""")
     daily = spark.sql("""
       SELECT to_date(try_to_timestamp(event_ts, 'yyyy-MM-dd HH:mm:ss')) AS event_date,

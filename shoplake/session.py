@@ -52,6 +52,9 @@ def shared_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if not current:
+        master = spark.sparkContext.master
+        if not master.startswith("local") or master.startswith("local-cluster"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="shoplake-ckpt-")
         spark.conf.set(CHECKPOINT_CONF, current)
     return current

@@ -192,7 +192,6 @@ def read_raw_retail_csv(spark: SparkSession, root: str, expected: Sequence[str]
     after a size check, so a file holding a third of all rows still spreads
     over many tasks.
     """
-    from shoplake.operators.enrich import join_dimension
 
     use_utc(spark)
     n = len(expected)
@@ -206,7 +205,7 @@ def read_raw_retail_csv(spark: SparkSession, root: str, expected: Sequence[str]
     lines = (spark.read.option("header", True).option("recursiveFileLookup", True).schema(positional)
              .csv(root))
     lines = lines.select("*", relative_name(F.col("_metadata.file_path"), root).alias("file_name"))
-    joined = join_dimension(lines, headers, "file_name", how="inner")
+    joined = lines.join(headers, "file_name")
     fields = F.array(*[F.col(f"_f{i}") for i in range(n)])
     return joined.select(
         *[F.element_at(fields, F.array_position(F.col("_header"), name).cast("int")).alias(name)

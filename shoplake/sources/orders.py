@@ -8,11 +8,11 @@ a topic) decodes the same way.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shoplake.functions import T_LAYOUT, parse_timestamp, revenue
+from shoplake.functions import T_LAYOUT, parse_timestamp
 from shoplake.session import use_utc
 
 ORDER_SCHEMA = T.StructType([
@@ -72,6 +72,14 @@ def messages_from_feed(feed: DataFrame) -> DataFrame:
         F.col("kafka_ts").alias("timestamp"))
 
 
+def _typed(field: str, data_type: T.DataType) -> Column:
+    """A JSON field's value if it has the JSON type that ``data_type`` asks for, else NULL."""
+    numbers = "^BIGINT" if data_type == T.IntegerType() else "^(BIGINT|DECIMAL|DOUBLE|FLOAT)"
+    wanted = "^STRING" if data_type == T.StringType() else numbers
+    return F.when(F.schema_of_variant(field).rlike(wanted),
+                  F.try_variant_get(field, "$", data_type.simpleString()))
+
+
 def decode_orders(messages: DataFrame) -> DataFrame:
     """Bytes to text to JSON fields, one row per message, with ``event_ts`` parsed.
 
@@ -82,7 +90,9 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"),
-        F.from_json(F.col("value").cast("string"), ORDER_SCHEMA).alias("_o"))
+        F.from_json(F.col("value").cast("string"), ", ".join(f"{f.name} variant" for f in ORDER_SCHEMA)).alias("_o"))
+    typed = [_typed(f"_o.{field.name}", field.dataType).alias(field.name) for field in ORDER_SCHEMA]
+    parsed = parsed.withColumn("_o", F.struct(*typed))
     return parsed.select(
         "topic", "kafka_partition", "kafka_offset", "kafka_ts",
         *[F.col(f"_o.{f.name}").alias(f.name) for f in ORDER_SCHEMA.fields],
@@ -90,8 +100,8 @@ def decode_orders(messages: DataFrame) -> DataFrame:
 
 
 def order_rows(decoded: DataFrame) -> DataFrame:
-    """Orders with a time, a country and a revenue (price x quantity, exact to the cent)."""
-    withrev = decoded.withColumn("revenue", revenue("price", "quantity", event_type=None))
+    """Orders with a time, a country and a revenue (price x quantity)."""
+    withrev = decoded.withColumn("revenue", F.col("price") * F.col("quantity"))
     return withrev.where(F.col("event_ts").isNotNull() & F.col("country").isNotNull()
                          & F.col("revenue").isNotNull()) \
         .select("order_id", "product_id", "country", "price", "quantity", "event_ts", "revenue")

@@ -16,7 +16,11 @@ from shoplake.functions import event_date, parse_timestamp
 from shoplake.operators import quality
 from shoplake.session import use_utc
 from shoplake.sources.landed_json import EVENT_SCHEMA
-from shoplake.streaming.state import SMALL_STATE_PARTITIONS, start_with_state_partitions
+from shoplake.streaming.state import start_with
+
+# With one stateful operator, Spark then drops late rows by the current watermark. It must be set at
+# every start, restarts included.
+CURRENT_WATERMARK = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
 
 def landing_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,15 +54,13 @@ def _bot_free_times(events: DataFrame) -> DataFrame:
             .withColumn("ts", parse_timestamp("event_ts")).where(F.col("ts").isNotNull()))
 
 
-def channel_window_counts_builtin(events: DataFrame, size: str = "10 minutes",
-                                  delay: str = "5 minutes") -> DataFrame:
-    """Bot-free events per tumbling window and channel with Spark's built-in watermarked aggregate.
+def channel_window_counts(events: DataFrame, size: str = "10 minutes", delay: str = "5 minutes") -> DataFrame:
+    """Bot-free events per tumbling window and channel, each window written once.
 
-    In append mode a window is written once, after the watermark (latest time
-    seen minus ``delay``) passes its end. Spark judges late rows against the
-    watermark of the previous micro-batch, so a row arriving in the very batch
-    whose watermark closes its window still counts; ``channel_window_counts``
-    applies the stricter rule.
+    The watermark is the latest time of earlier micro-batches minus ``delay``. In append mode a
+    window is written when the watermark passes its end. Start the query with
+    :data:`CURRENT_WATERMARK`, so that a row is late against the current watermark and not the one
+    before. Rows without a parsable time are ignored.
     """
     counts = (_bot_free_times(events).withWatermark("ts", delay)
               .groupBy(F.window("ts", size).alias("w"), "channel").agg(F.count(F.lit(1)).alias("events")))
@@ -66,66 +68,14 @@ def channel_window_counts_builtin(events: DataFrame, size: str = "10 minutes",
                          "channel", "events")
 
 
-def _count_until_closed(key, batches, state):
-    """State function: count a window's rows until the watermark passes its end, then emit once.
-
-    Rows whose window the current watermark has already closed are dropped.
-    The count waits in state with an event-time timeout at the window end.
-    """
-    import pandas as pd
-
-    start_s, end_s, channel = int(key[0]), int(key[1]), key[2]
-    if state.hasTimedOut:
-        count = int(state.get[0])
-        state.remove()
-        yield pd.DataFrame({"start_s": [start_s], "end_s": [end_s], "channel": [channel], "events": [count]})
-        return
-    arrived = sum(len(b) for b in batches)
-    if end_s * 1000 <= state.getCurrentWatermarkMs():
-        return
-    count = int(state.get[0] if state.exists else 0) + int(arrived)
-    state.update((count,))
-    state.setTimeoutTimestamp(end_s * 1000 - 1)
-
-
-def channel_window_counts(events: DataFrame, size: str = "10 minutes", delay: str = "5 minutes") -> DataFrame:
-    """Bot-free events per tumbling window and channel, each window emitted once.
-
-    The watermark is the latest time of earlier micro-batches minus ``delay``.
-    A row whose window end is at or before the current watermark is dropped;
-    a window is emitted when the watermark reaches its end. Spark's built-in
-    aggregate judges lateness one micro-batch later, so the count is kept by
-    ``applyInPandasWithState``: per (window, channel) state holding a count,
-    the current watermark from the state handle, and an event-time timeout
-    at the window end. Python runs once per window and channel per
-    micro-batch: it receives that window's new rows as a stream of Arrow
-    batches and only counts them, so even a window holding a third of all
-    rows is never held in memory at once. Rows without a parsable time are
-    ignored.
-    """
-    rows = _bot_free_times(events).withWatermark("ts", delay)
-    windowed = rows.select(F.window("ts", size), "channel")
-    # The window struct carries the watermark into the state operator; Spark's own late filter
-    # on it compares the window end with an older watermark, so it only drops rows the rule
-    # below drops too.
-    keyed = windowed.select("window", "channel", F.unix_seconds(F.col("window.start")).alias("start_s"),
-                            F.unix_seconds(F.col("window.end")).alias("end_s"))
-    counted = keyed.groupBy("start_s", "end_s", "channel").applyInPandasWithState(
-        _count_until_closed, "start_s long, end_s long, channel string, events long", "count long",
-        "append", "EventTimeTimeout")
-    return counted.select(F.timestamp_seconds("start_s").alias("window_start"),
-                          F.timestamp_seconds("end_s").alias("window_end"), "channel",
-                          F.col("events").cast("bigint").alias("events"))
-
-
 def start_append(rows: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                 state_partitions: int | None = None) -> StreamingQuery:
+                 state_partitions: int | None = None, settings: dict[str, str] | None = None) -> StreamingQuery:
     """Append finished rows to a Parquet table; the checkpoint makes restarts exactly-once."""
     writer = (rows.writeStream.outputMode("append").format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_with_state_partitions(rows.sparkSession, writer, state_partitions)
+    return start_with(rows.sparkSession, writer, state_partitions, settings)
 
 
 def run_clean_stream(spark: SparkSession, landing_root: str, path: str, checkpoint: str) -> DataFrame:
@@ -136,9 +86,9 @@ def run_clean_stream(spark: SparkSession, landing_root: str, path: str, checkpoi
 
 
 def run_channel_counts(spark: SparkSession, landing_root: str, path: str, checkpoint: str,
-                       files_per_batch: int = 1, state_partitions: int = SMALL_STATE_PARTITIONS) -> DataFrame:
+                       files_per_batch: int = 1, state_partitions: int | None = None) -> DataFrame:
     """Count bot-free events per window and channel over landed files, one file per micro-batch."""
     counts = channel_window_counts(landing_stream(spark, landing_root, files_per_batch))
-    q = start_append(counts, path, checkpoint, state_partitions=state_partitions)
+    q = start_append(counts, path, checkpoint, state_partitions=state_partitions, settings=CURRENT_WATERMARK)
     q.awaitTermination()
     return spark.read.parquet(path)

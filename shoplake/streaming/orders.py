@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shoplake.sources.orders import decode_orders, order_rows
-from shoplake.streaming.state import SMALL_STATE_PARTITIONS, start_with_state_partitions
+from shoplake.streaming.state import start_with
 
 
 def ingest_orders(messages: DataFrame) -> DataFrame:
@@ -26,16 +26,16 @@ def ingest_orders(messages: DataFrame) -> DataFrame:
 def revenue_per_minute(orders: DataFrame) -> DataFrame:
     """Revenue and order count per tumbling one-minute window of event time."""
     agg = orders.groupBy(F.window("event_ts", "1 minute").alias("w")).agg(
-        F.sum(F.col("revenue").cast("decimal(28,2)")).alias("_rev"), F.count(F.lit(1)).alias("orders_per_min"))
+        F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("orders_per_min"))
     return agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      F.col("_rev").cast("double").alias("revenue_per_min"), "orders_per_min")
+                      F.col("_rev").alias("revenue_per_min"), "orders_per_min")
 
 
 def revenue_by_country(orders: DataFrame) -> DataFrame:
     """Running revenue and order totals per country text, highest revenue first."""
     agg = orders.groupBy("country").agg(
-        F.sum(F.col("revenue").cast("decimal(28,2)")).alias("_rev"), F.count(F.lit(1)).alias("orders_total"))
-    return agg.select("country", F.col("_rev").cast("double").alias("revenue_total"), "orders_total") \
+        F.sum("revenue").alias("_rev"), F.count(F.lit(1)).alias("orders_total"))
+    return agg.select("country", F.col("_rev").alias("revenue_total"), "orders_total") \
         .orderBy(F.col("revenue_total").desc())
 
 
@@ -46,7 +46,7 @@ def _replace_snapshot(path: str):
 
 
 def snapshot_sink(aggregate: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                  name: str | None = None, state_partitions: int | None = SMALL_STATE_PARTITIONS) -> StreamingQuery:
+                  name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the complete current aggregate as a Parquet snapshot, replaced every micro-batch.
 
     The Parquet sink only appends, so the complete result goes through
@@ -61,13 +61,17 @@ def snapshot_sink(aggregate: DataFrame, path: str, checkpoint: str, available_no
         writer = writer.queryName(name)
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return start_with_state_partitions(aggregate.sparkSession, writer, state_partitions)
+    return start_with(aggregate.sparkSession, writer, state_partitions)
 
 
 def _show_and_replace(path: str, rows: int):
     def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch.orderBy("window_start").show(rows, truncate=False)
-        batch.write.mode("overwrite").parquet(path)
+        batch.persist()
+        try:
+            batch.orderBy("window_start").show(rows, truncate=False)
+            batch.write.mode("overwrite").parquet(path)
+        finally:
+            batch.unpersist()
     return handle
 
 
@@ -79,7 +83,7 @@ class OrderKpiQueries:
 
 def start_order_kpis(messages: DataFrame, minute_path: str, country_path: str, checkpoint_root: str,
                      console_rows: int = 50, available_now: bool = True,
-                     state_partitions: int | None = SMALL_STATE_PARTITIONS) -> OrderKpiQueries:
+                     state_partitions: int | None = None) -> OrderKpiQueries:
     """Start both KPI queries on one subscription.
 
     Per-minute windows are shown (up to ``console_rows`` rows) after every
@@ -93,30 +97,36 @@ def start_order_kpis(messages: DataFrame, minute_path: str, country_path: str, c
               .option("checkpointLocation", f"{root}/per_minute"))
     if available_now:
         writer = writer.trigger(availableNow=True)
-    per_minute = start_with_state_partitions(messages.sparkSession, writer, state_partitions)
+    per_minute = start_with(messages.sparkSession, writer, state_partitions)
     by_country = snapshot_sink(revenue_by_country(orders), country_path, f"{root}/by_country", available_now,
                                state_partitions=state_partitions)
     return OrderKpiQueries(per_minute, by_country)
 
 
 def run_order_kpis(spark: SparkSession, messages: DataFrame, minute_path: str, country_path: str,
-                   checkpoint_root: str) -> DataFrame:
+                   checkpoint_root: str, state_partitions: int | None = None) -> DataFrame:
     """Run both KPI queries to the end of the available messages; returns the per-minute result."""
-    queries = start_order_kpis(messages, minute_path, country_path, checkpoint_root)
-    spark.streams.awaitAnyTermination()
-    queries.per_minute.awaitTermination()
-    queries.by_country.awaitTermination()
-    spark.streams.resetTerminated()
+    spark.streams.resetTerminated()  # streams that ended earlier are not this job's
+    queries = start_order_kpis(messages, minute_path, country_path, checkpoint_root,
+                               state_partitions=state_partitions)
+    both = (queries.per_minute, queries.by_country)
+    try:
+        spark.streams.awaitAnyTermination()
+        for query in both:
+            query.awaitTermination()
+    finally:
+        for query in both:
+            query.stop()
     return spark.read.parquet(minute_path)
 
 
 def run_to_memory(aggregate: DataFrame, name: str, checkpoint: str,
-                  state_partitions: int | None = SMALL_STATE_PARTITIONS) -> DataFrame:
+                  state_partitions: int | None = None) -> DataFrame:
     """Run a complete-mode aggregate over everything available and return its final result."""
     spark = aggregate.sparkSession
     writer = (aggregate.writeStream.outputMode("complete").format("memory").queryName(name)
               .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    q = start_with_state_partitions(spark, writer, state_partitions)
+    q = start_with(spark, writer, state_partitions)
     q.awaitTermination()
     return spark.table(name)
 

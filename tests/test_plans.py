@@ -45,12 +45,12 @@ def test_dimension_join_falls_back_without_broadcast(spark, sf_small):
     catalog = tables.product_catalog(spark, sf_small).select("product_id", "category")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        big = enrich.join_dimension(events, catalog, "product_id", max_broadcast_rows=0)
+        big = enrich.enrich_catalog(events, catalog, columns=("category",))
         plan = _plan(big)
         assert "SortMergeJoin" in plan or "ShuffledHashJoin" in plan
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    small = enrich.join_dimension(events, catalog, "product_id")
+    small = enrich.enrich_catalog(events, catalog, columns=("category",))
     assert big.exceptAll(small).count() == 0 and small.exceptAll(big).count() == 0
 
 

@@ -90,6 +90,23 @@ def test_snapshot_resumes_without_double_counting(spark, tmp_dir):
         {"US": (45.0, 3), "CA": (20.0, 1)}
 
 
+def test_decode_takes_only_the_declared_json_types(spark):
+    # Made-up payloads: each field once with another JSON type, a tiny and a huge price.
+    base = {"order_id": "a", "product_id": "p", "country": "US", "price": 0.004, "quantity": 3,
+            "event_time": "2026-03-01T10:00:00"}
+    odd = [{}, {"order_id": 5}, {"country": {"code": "US"}}, {"price": "NaN"}, {"quantity": "2"}, {"price": 1e17}]
+    msgs = spark.createDataFrame([(bytearray(json.dumps(base | o).encode()), "t", 0, i, None)
+                                  for i, o in enumerate(odd)],
+                                 "value binary, topic string, partition int, offset long, timestamp timestamp")
+    decoded = order_source.decode_orders(msgs)
+    out = {r.kafka_offset: r for r in decoded.collect()}
+    assert out[0].order_id == "a" and out[0].price == 0.004 and out[0].quantity == 3
+    assert out[1].order_id is None and out[2].country is None and out[3].price is None and out[4].quantity is None
+    revenues = sorted(r.revenue for r in order_source.order_rows(decoded).collect())
+    assert revenues == [0.012, 0.012, 3e17]
+    assert orders.revenue_by_country(order_source.order_rows(decoded)).first().orders_total == 3
+
+
 def test_decode_keeps_good_fields(spark):
     # Made-up payloads: a quoted quantity, a space-separated time, truncated JSON and a tombstone.
     values = [_order("a", "10:00:00").replace('"quantity": 2', '"quantity": "2"'),
@@ -116,10 +133,6 @@ def test_late_rows_are_judged_against_the_current_watermark(spark, tmp_dir):
 
     strict = clickstream.run_channel_counts(spark, land, os.path.join(tmp_dir, "o1"), os.path.join(tmp_dir, "c1"))
     assert counts(strict) == {"10:00": 1}
-    rows = clickstream.channel_window_counts_builtin(clickstream.landing_stream(spark, land, 1))
-    q = clickstream.start_append(rows, os.path.join(tmp_dir, "o2"), os.path.join(tmp_dir, "c2"), state_partitions=2)
-    q.awaitTermination()
-    assert counts(spark.read.parquet(os.path.join(tmp_dir, "o2"))) == {"10:00": 2}
 
 
 def test_row_behind_watermark_in_open_window_counts(spark, tmp_dir):
