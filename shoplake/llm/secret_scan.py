@@ -2,7 +2,7 @@
 
 Patterns give the candidates. Their values are then counted over the whole corpus by the distinct
 owners and repositories that hold them: a value that many owners share is an example copied around,
-while one that looks random and stays with a single owner is probably a live credential. All steps
+while one that looks random and stays with a few owners is probably a live credential. All steps
 are DataFrame expressions; texts are scanned once and only short findings are shuffled.
 """
 
@@ -23,6 +23,8 @@ BASE = tuple(kind for kind, *_ in PATTERNS)
 KINDS = (*BASE, "live", "example")
 # A value looks random if it mixes letters and digits and uses at least so many characters.
 RANDOM_CHARACTERS = 8
+# A value with at least so many owners is a copied example. Fewer may be forks that leak one credential.
+WIDELY_COPIED = 5
 MASK = "<redacted>"
 MATCHES = "array<struct<kind:int,order:int,gap:int,size:int,value_size:int,value_hash:string,random:boolean>>"
 
@@ -49,12 +51,13 @@ def matches(text: Column, number: int) -> Column:
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  owner_col: str | Column = "owner", repository_col: str | Column = "repository",
-                 example_owners: int = 2) -> DataFrame:
-    """``doc_id`` and its ``secrets`` for every row: kind, start, end, value_hash, in text order.
+                 example_owners: int = WIDELY_COPIED) -> DataFrame:
+    """``doc_id`` and its ``secrets`` for every row: start, kind, end, value_hash, owners, repositories.
 
-    ``start`` and ``end`` count code points, the end exclusive. Kinds number :data:`KINDS`. A value
-    held by ``example_owners`` owners or more also gives an ``example`` span; one that looks random
-    and stays with fewer owners, in one repository, gives a ``live`` span.
+    Secrets come in text order. ``start`` and ``end`` count code points, the end exclusive. Kinds
+    number :data:`KINDS`. ``owners`` and ``repositories`` count who holds the value in the corpus. A
+    value held by ``example_owners`` owners or more also gives an ``example`` span. One that looks
+    random and has fewer owners gives a ``live`` span, in however many of their repositories it is.
 
     A NULL text counts as empty and gives no secrets. A NULL owner or repository counts as one
     owner or repository. Repeated rows give a row each. Other columns are ignored, and an empty
@@ -81,15 +84,16 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     holders = (found.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one"))
                .groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
                .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
-    copied = F.col("owners") >= example_owners
-    live = F.col("random") & ~copied & (F.col("repositories") == 1)
-    judged = F.when(copied, KINDS.index("example")).when(live, KINDS.index("live"))
-    span = F.struct("start", "kind", "end", "value_hash")
-    spans = found.select("row", span.alias("span"))
-    added = (found.join(holders, "value_hash").withColumn("kind", judged).where("kind is not null")
-             .withColumn("start", F.col("end") - F.col("value_size")).select("row", span.alias("span")))
-    by_row = (spans.unionByName(added).groupBy("row")
-              .agg(F.array_sort(F.collect_set("span")).alias("secrets")))  # no more than the text has
+    judged = (F.when(F.col("owners") >= example_owners, KINDS.index("example"))
+              .when(F.col("random"), KINDS.index("live")))
+
+    def span(start: Column, kind: Column) -> Column:
+        return F.struct(start.alias("start"), kind.alias("kind"), "end", "value_hash", "owners", "repositories")
+
+    spans = F.array(span(F.col("start"), F.col("kind")),
+                    F.when(judged.isNotNull(), span(F.col("end") - F.col("value_size"), judged)))
+    by_row = (found.join(holders, "value_hash").select("row", F.explode(F.array_compact(spans)).alias("span"))
+              .groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("secrets")))  # no more than the text has
     return (scanned.join(by_row, "row", "left")
             .select("doc_id", F.coalesce("secrets", F.array().cast(by_row.schema["secrets"].dataType))
                     .alias("secrets")))
@@ -120,7 +124,7 @@ def masked(text: Column, live: Column) -> Column:
 
 def redact_live_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                         owner_col: str | Column = "owner", repository_col: str | Column = "repository",
-                        example_owners: int = 2) -> DataFrame:
+                        example_owners: int = WIDELY_COPIED) -> DataFrame:
     """``docs`` with live credentials masked; all rows and columns stay, examples as they are.
 
     Texts without a candidate are passed through where they are; only the others meet the findings.
