@@ -4,7 +4,7 @@
     spark-submit --py-files shoplake.zip shoplake/__main__.py kpi-daily --tables /warehouse --out /serving/kpi
 
 Each job reads and writes only the paths it is given. ``--master`` defaults to
-the one ``spark-submit`` sets (or ``local[*]``).
+the one ``spark-submit`` sets.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--master", default=None)
     sub = p.add_subparsers(dest="job", required=True)
 
-    def job(name: str, *args: str, help: str) -> None:
+    def job(name: str, *args: str, help: str) -> argparse.ArgumentParser:
         sp = sub.add_parser(name, help=help)
         for a in args:
             sp.add_argument(f"--{a}", required=True)
+        return sp
 
     job("clean", "landing", "clean", "quarantine", help="profile, flag, quarantine, dedup and fill landed events")
     job("curate", "clean", "catalog-json", "curated", "serving", help="enrich, gate and publish curated tables")
@@ -35,11 +36,17 @@ def _parser() -> argparse.ArgumentParser:
     job("publish", "lake", "out", help="revenue by country and top products as CSV reports")
     job("batch-kpis", "landing", "out", help="four CSV KPI reports from landed CSV batches")
     job("quarantine", "landing", "quarantine", "manifest", help="copy drifted CSV batches into quarantine")
-    job("compact", "src", "dst", help="rewrite a small-file table as four files")
+    job("compact", "src", "dst", help="rewrite a small-file table as a few files").add_argument(
+        "--target-files", type=int, default=4)
     job("dataset", "landing", "out", help="per-session feature rows from landed events")
-    job("train", "dataset", "model", help="fit, score and save the purchase model")
+    job("train", "dataset", "model", "scored", help="fit and save the purchase model, store the sessions' scores")
+    job("score-report", "scored", "out", help="number and mean of the stored scores as a CSV report")
+    job("clusters", "dataset", "out", help="group sessions into four behaviour clusters")
+    job("basket-rules", "landing", "out", help="association rules between products bought together")
     job("order-kpis", "topic", "minutes", "countries", "checkpoints",
         help="per-minute and per-country order KPIs from a topic copy")
+    job("live-order-kpis", "servers", "topic", "minutes", "countries", "checkpoints",
+        help="the same from a live Kafka topic, until stopped")
     job("stream-clean", "landing", "out", "checkpoint", help="streaming cleaning of landed events")
     job("channel-counts", "landing", "out", "checkpoint", help="watermarked channel counts per ten minutes")
     return p
@@ -50,7 +57,7 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     args = _parser().parse_args(argv)
     owned = spark is None
     if owned:
-        spark = build_session(args.master) if args.master else build_session()
+        spark = build_session(args.master)
     a = vars(args)
     from shoplake.plans import cleaning, lake, serving, sessions
     from shoplake.sources import orders as order_source, tables
@@ -79,14 +86,24 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         report = lake.quarantine_drifted(spark, a["landing"], a["quarantine"], a["manifest"]).count()
     elif args.job == "compact":
         from shoplake.operators.lake import compact
-        report = compact(spark, a["src"], a["dst"]).first().asDict()
+        report = compact(spark, a["src"], a["dst"], a["target_files"]).first().asDict()
     elif args.job == "dataset":
         sessions.build_session_dataset(spark, a["landing"], a["out"])
     elif args.job == "train":
-        report = {"auc_on_training_rows": sessions.train_purchase_model(spark, a["dataset"], a["model"]).auc}
+        trained = sessions.train_purchase_model(spark, a["dataset"], a["model"], a["scored"])
+        report = {"auc_on_training_rows": trained.auc}
+    elif args.job == "score-report":
+        report = sessions.publish_score_report(spark.read.parquet(a["scored"]), a["out"]).first().asDict()
+    elif args.job == "clusters":
+        sessions.run_clustering(spark, a["dataset"], a["out"])
+    elif args.job == "basket-rules":
+        sessions.basket_rules_job(spark, a["landing"]).write.mode("overwrite").parquet(a["out"])
     elif args.job == "order-kpis":
         orders.run_order_kpis(spark, order_source.topic_copy_stream(spark, a["topic"]), a["minutes"],
                               a["countries"], a["checkpoints"])
+    elif args.job == "live-order-kpis":
+        orders.run_order_kpis(spark, order_source.subscribe(spark, a["servers"], a["topic"]), a["minutes"],
+                              a["countries"], a["checkpoints"], available_now=False)
     elif args.job == "stream-clean":
         clickstream.run_clean_stream(spark, a["landing"], a["out"], a["checkpoint"])
     elif args.job == "channel-counts":

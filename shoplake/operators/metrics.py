@@ -27,9 +27,8 @@ def rounded_mean(cents_sum: str = "_cents", n: str = "_n") -> Column:
     Integer arithmetic on the exact sum avoids the double rounding a decimal
     average followed by ``round`` can introduce. NULL when there is no value.
     """
-    s, c = F.col(cents_sum), F.col(n)
-    mag = F.floor((F.abs(s) * 2 + c) / (c * 2))
-    return F.when(c > 0, (F.signum(s) * mag / 100).cast("double"))
+    magnitude = F.expr(f"(abs({cents_sum}) * 2 + {n}) div ({n} * 2)")
+    return F.when(F.col(n) > 0, (F.signum(cents_sum) * magnitude / 100).cast("double"))
 
 
 def rounded_total(price: str | Column) -> Column:
@@ -89,6 +88,13 @@ def retail_kpis(df: DataFrame, event_type: str = "event_type", price: str = "pri
     )
 
 
+def retry_report(flagged: DataFrame) -> DataFrame:
+    """One row: the number of retries (``is_retry``) and the purchase revenue they would add."""
+    price = F.when(F.col("event_type") == PURCHASE, F.col("price"))
+    return flagged.where("is_retry").agg(F.count(F.lit(1)).alias("retries"),
+                                         F.coalesce(money_total(price), F.lit(0.0)).alias("purchase_revenue"))
+
+
 def revenue_by_country(df: DataFrame, count_name: str = "num_purchases") -> DataFrame:
     """Over purchases per country: rounded ``revenue`` and ``aov`` and the purchase count.
 

@@ -109,17 +109,17 @@ def dedup_latest(df: DataFrame, key: str = "event_id", order: str | Column = "ts
     """Keep one row per ``key``: the one with the greatest ``order``.
 
     A NULL ``order`` ranks below every value and NULL keys form one group.
-    Ties are broken by the remaining columns, so the result is deterministic
-    and exact copies collapse into one row. Catalyst plans the rank-1 filter as
+    Ties are broken by a digest of the row, so the result is deterministic,
+    exact copies collapse into one row, and columns that nobody reads later
+    are not shuffled. Catalyst plans the rank-1 filter as
     a partial ``WindowGroupLimit`` before the shuffle and a final one after it,
     so each map task already keeps a single row per key and a hot key (or the
     NULL key) never reaches one task whole. Running it on its own output
     changes nothing.
     """
     order_col = F.col(order) if isinstance(order, str) else order
-    others = [c for c in df.columns if c != key]
-    w = Window.partitionBy(key).orderBy(order_col.desc_nulls_last(),
-                                        *[F.col(c).desc_nulls_last() for c in others])
+    digest = F.md5(F.concat_ws("|", *[F.col(c).cast("string") for c in df.columns if c != key]))
+    w = Window.partitionBy(key).orderBy(order_col.desc_nulls_last(), digest.desc())
     return df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")
 
 
@@ -163,7 +163,7 @@ def gate_metrics(df: DataFrame, key: str = "event_id", country: str = "country")
 
 
 def enforce_gate(metrics: DataFrame) -> dict:
-    """Collect the one-row gate metrics and raise when any key repeats."""
+    """Collect the one-row gate metrics of a cleaned table and raise when any key repeats."""
     row = metrics.first().asDict()
     if row["duplicate_event_ids"] > 0:
         raise QualityGateError(

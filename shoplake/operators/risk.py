@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.functions import null_safe_ratio, safe_ratio
+from shoplake.functions import SPACE_LAYOUT, T_LAYOUT, null_safe_ratio, parse_timestamp, safe_ratio
 
 # Fraud rule points: a large amount, use abroad, and a risky merchant category.
 LARGE_AMOUNT = 1000.0
@@ -38,6 +38,18 @@ def score_transactions(txns: DataFrame, alert_at: int = ALERT_AT) -> DataFrame:
     return scored.withColumn("alert", F.when(F.col("risk_score") >= alert_at, 1).otherwise(0).cast("int"))
 
 
+def time_in_either_layout(text: str) -> Column:
+    """A time with a space or a T in the middle, as UTC; other text gives NULL."""
+    return F.coalesce(parse_timestamp(text, SPACE_LAYOUT), parse_timestamp(text, T_LAYOUT))
+
+
+def merged_transactions(scored: DataFrame) -> DataFrame:
+    """One row per customer's transaction: repeats merge into the earliest time and the largest values."""
+    return scored.groupBy("customer_id", "txn_id").agg(
+        F.min(time_in_either_layout("txn_ts")).alias("ts"),
+        *[F.max(c).alias(c) for c in ("amount", "risk_score", "alert")])
+
+
 def alert_metrics(scored: DataFrame, alert: str = "alert", label: str = "label_is_fraud") -> DataFrame:
     """Confusion counts of the alert against reviewed labels, with precision, recall and FPR.
 
@@ -98,6 +110,17 @@ def anomaly_rate(flagged: DataFrame) -> DataFrame:
     return agg.select("readings", "anomalies", null_safe_ratio("anomalies", "readings").alias("anomaly_rate"))
 
 
+def hourly_profile(flagged: DataFrame) -> DataFrame:
+    """Readings, mean and highest fine dust, and anomalies per sensor and UTC hour.
+
+    Readings without a readable time form one row per sensor, with a NULL hour.
+    """
+    hour = F.date_trunc("hour", time_in_either_layout("reading_ts")).alias("hour")
+    return flagged.groupBy("sensor_id", hour).agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("pm25").alias("mean_pm25"), F.max("pm25").alias("max_pm25"),
+        F.sum("is_anomaly").cast("bigint").alias("anomalies"))
+
+
 def top_anomalous_sensors(flagged: DataFrame, k: int = 3, sensor: str = "sensor_id") -> DataFrame:
     """The ``k`` sensors with the most anomalies, ties broken by sensor id.
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from shoplake.functions import event_date, revenue, safe_ratio
 from shoplake.operators import quality, sessions
 from shoplake.operators.enrich import enrich_catalog
-from shoplake.session import scratch_path
+from shoplake.session import remove_made, scratch_path
 from shoplake.sources import tables
 from shoplake.sources.files import write_parquet
 from shoplake.sources.landed_json import read_json_array, read_landing_events
@@ -39,14 +39,16 @@ def clean_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     return clean.select(*CLEAN_COLUMNS), bad
 
 
+ENRICHED_COLUMNS = (*EVENT_COLUMNS, "category", "brand", "revenue", "event_date")
+
+
 def enrich_cleaned(clean: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Cleaned rows with catalog ``category`` and ``brand``, purchase ``revenue`` and ``event_date``."""
-    enriched = enrich_catalog(clean, catalog)
-    return enriched.select(
-        *EVENT_COLUMNS, "category", "brand",
-        revenue("price", "qty").alias("revenue"),
-        event_date("event_ts").alias("event_date"),
-    )
+    """Cleaned rows with catalog ``category`` and ``brand``, purchase ``revenue`` and ``event_date``.
+
+    A product listed twice in the catalog doubles its events.
+    """
+    return enrich_catalog(clean, catalog).withColumns(
+        {"revenue": revenue("price", "qty"), "event_date": event_date("event_ts")})
 
 
 def daily_funnel(clean: DataFrame, approx: bool = False, lg_k: int = 14) -> DataFrame:
@@ -111,7 +113,8 @@ def run_cleaning(spark: SparkSession, landing_root: str, clean_path: str, quaran
     staging table in the shared folder (``spark.checkpoint.dir``). The profile
     (three columns), the quarantine and the cleaned table all read that
     table, so the JSON is parsed once and a lost executor never sends the job
-    back to the raw files. Both outputs are replaced.
+    back to the raw files. Both outputs are replaced, and the staging table is
+    removed in the end.
     """
     staging = scratch_path(spark, "landed-flagged")
     quality.flag_validity(read_landing_events(spark, landing_root).select(*EVENT_COLUMNS)) \
@@ -122,6 +125,7 @@ def run_cleaning(spark: SparkSession, landing_root: str, clean_path: str, quaran
     write_parquet(bad, quarantine_path)
     clean = quality.fill_defaults(quality.dedup_latest(good, "event_id", "event_ts")).select(*CLEAN_COLUMNS)
     write_parquet(clean, clean_path)
+    remove_made(spark, staging)
     return CleaningResult(spark.read.parquet(clean_path), spark.read.parquet(quarantine_path), profile)
 
 
@@ -138,16 +142,17 @@ def run_curation(spark: SparkSession, clean_path: str, catalog_json: str, curate
     """Whole enrichment job: enrich, gate on repeated ids, publish curated and serving tables.
 
     The gate runs before anything is written and raises ``QualityGateError``
-    when an event id occurs on more than one enriched row (for instance when
-    a product is listed twice in the catalog). Serving tables are computed
-    from the published curated table, so they read only the columns they need.
+    when an event id occurs on more than one cleaned row. Events of a product
+    that the catalog lists twice are doubled afterwards; that is reported in
+    ``gate`` and does not stop the job. Serving tables are computed from the
+    published curated table, so they read only the columns they need.
     """
     clean = spark.read.parquet(clean_path)
     catalog = read_json_array(spark, catalog_json)
-    enriched = enrich_cleaned(clean, catalog)
-    gate = quality.enforce_gate(quality.gate_metrics(enriched))
-    write_parquet(enriched, curated_path)
+    quality.enforce_gate(quality.gate_metrics(clean))
+    write_parquet(enrich_cleaned(clean, catalog), curated_path)
     curated = spark.read.parquet(curated_path)
+    gate = quality.gate_metrics(curated).first().asDict()
     root = serving_root.rstrip("/")
     write_parquet(daily_funnel(curated), f"{root}/daily_funnel")
     write_parquet(product_performance(curated), f"{root}/product_performance")
@@ -165,12 +170,20 @@ def cleaned_from_tables(spark: SparkSession, root: str) -> DataFrame:
 
 def enriched_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned rows joined to ``product_catalog`` with revenue and event date."""
-    return enrich_cleaned(cleaned_from_tables(spark, root), tables.product_catalog(spark, root))
+    enriched = enrich_cleaned(cleaned_from_tables(spark, root), tables.product_catalog(spark, root))
+    return enriched.select(*ENRICHED_COLUMNS)
+
+
+def served(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as the serving Parquet table ``name`` and read back."""
+    path = scratch_path(df.sparkSession, name)
+    write_parquet(df, path)
+    return df.sparkSession.read.parquet(path)
 
 
 def daily_funnel_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Daily funnel per channel over the cleaned rows, with exact distinct users."""
-    return daily_funnel(cleaned_from_tables(spark, root))
+    """Daily funnel per channel over the cleaned rows, with exact distinct users, as a serving table."""
+    return served(daily_funnel(cleaned_from_tables(spark, root)), "daily-funnel")
 
 
 def daily_funnel_approx_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -179,18 +192,21 @@ def daily_funnel_approx_from_tables(spark: SparkSession, root: str) -> DataFrame
 
 
 def product_performance_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Daily purchase performance per product, category and brand."""
-    return product_performance(enriched_from_tables(spark, root))
+    """Daily purchase performance per product, category and brand, as a serving table."""
+    return served(product_performance(enriched_from_tables(spark, root)), "product-performance").orderBy(
+        F.col("total_revenue").desc_nulls_last())
 
 
 def curated_quality_gate_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Gate metrics of the enriched rows (the job raises when ``duplicate_event_ids`` > 0)."""
-    return quality.gate_metrics(enriched_from_tables(spark, root))
+    """Figures of the enriched rows, after the gate found every event id on one cleaned row only."""
+    clean = served(cleaned_from_tables(spark, root).select("event_id", "product_id", "country"), "cleaned-ids")
+    quality.enforce_gate(quality.gate_metrics(clean))
+    return quality.gate_metrics(enrich_catalog(clean, tables.product_catalog(spark, root)))
 
 
 def session_features_from_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Per-session features over the enriched rows."""
-    return session_features(enriched_from_tables(spark, root))
+    """Per-session features over the enriched rows, as a serving table."""
+    return served(session_features(enriched_from_tables(spark, root)), "session-features")
 
 
 # Reference SQL (DuckDB dialect) over the raw tables.
@@ -207,10 +223,8 @@ good AS (
     OR coalesce(NOT is_valid_price, false) OR coalesce(is_bot, false))),
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY event_ts DESC NULLS LAST,
-    user_id DESC NULLS LAST, session_id DESC NULLS LAST, event_type DESC NULLS LAST, product_id DESC NULLS LAST,
-    qty DESC NULLS LAST, price DESC NULLS LAST, country DESC NULLS LAST, channel DESC NULLS LAST,
-    user_agent DESC NULLS LAST, is_valid_event_type DESC NULLS LAST, is_valid_price DESC NULLS LAST,
-    is_valid_qty DESC NULLS LAST, is_bot DESC NULLS LAST, has_required_fields DESC NULLS LAST) AS rn
+    md5(concat_ws('|', user_id, session_id, event_type, product_id, qty, price, country, channel, event_ts, user_agent,
+      is_valid_event_type, is_valid_price, is_valid_qty, is_bot, has_required_fields)) DESC) AS rn
   FROM good)
 SELECT event_id, user_id, session_id, event_type, product_id, qty, price,
   coalesce(country, 'UNKNOWN') AS country, coalesce(channel, 'UNKNOWN') AS channel, event_ts, user_agent,

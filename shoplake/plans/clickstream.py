@@ -170,10 +170,8 @@ SELECT * FROM a EXCEPT SELECT * FROM a WHERE {_BAD}"""
 
 DEDUP_LATEST_SQL = f"""SELECT {_ALL_SITE} FROM (
   SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY {_TS} DESC NULLS LAST,
-    user_id DESC NULLS LAST, session_id DESC NULLS LAST, event_type DESC NULLS LAST,
-    product_id DESC NULLS LAST, qty DESC NULLS LAST, price DESC NULLS LAST,
-    country DESC NULLS LAST, channel DESC NULLS LAST, event_ts DESC NULLS LAST,
-    user_agent DESC NULLS LAST, device DESC NULLS LAST, source_file DESC NULLS LAST) AS rn
+    md5(concat_ws('|', user_id, session_id, event_type, product_id, qty, price, country, channel, event_ts, user_agent,
+      device, source_file)) DESC) AS rn
   FROM site_events) WHERE rn = 1"""
 
 DUPLICATE_EVENT_IDS_SQL = """SELECT event_id, count(*) AS count FROM site_events

@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.operators import metrics
+from shoplake.operators import metrics, recent
+from shoplake.operators.lake import write_csv_report
+from shoplake.session import scratch_path
 from shoplake.sources import landed_csv, tables
 
 RETAIL_OUTPUT = landed_csv.RETAIL_COLUMNS
@@ -26,6 +28,20 @@ def _retail(spark: SparkSession, root: str) -> DataFrame:
     return retail_rows_from_table(spark, root).select(*RETAIL_OUTPUT)
 
 
+def published(report: DataFrame, name: str) -> DataFrame:
+    """A small report written as one CSV file with a header and read back."""
+    path = scratch_path(report.sparkSession, name)
+    write_csv_report(report, path)
+    return report.sparkSession.read.option("header", True).schema(report.schema).csv(path)
+
+
+def drop_retail_retries(spark: SparkSession, root: str) -> DataFrame:
+    """Retail rows without those sent again within three seconds; a report counts what was left out."""
+    flagged = recent.flag_retries(_retail(spark, root))
+    published(metrics.retry_report(flagged), "retry-report")
+    return flagged.where("not is_retry").drop("is_retry")
+
+
 def counts_by_event_type(spark: SparkSession, root: str) -> DataFrame:
     """Retail rows per event type."""
     return metrics.counts_by(_retail(spark, root), "event_type")
@@ -48,7 +64,7 @@ def retail_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 def revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
     """Rounded purchase revenue, order value and purchase count per country."""
-    return metrics.revenue_by_country(_retail(spark, root))
+    return published(metrics.revenue_by_country(_retail(spark, root)), "revenue-by-country")
 
 
 def country_purchase_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -75,7 +91,7 @@ def revenue_by_country_category(spark: SparkSession, root: str) -> DataFrame:
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """The ten products with the highest rounded purchase revenue."""
-    return metrics.top_products(_retail(spark, root))
+    return published(metrics.top_products(_retail(spark, root)), "top-products")
 
 
 def earliest_events(spark: SparkSession, root: str) -> DataFrame:
@@ -192,3 +208,9 @@ SELECT file_name, list_filter(exp, lambda x: NOT list_contains(hdr, x)) AS missi
   len(list_filter(exp, lambda x: NOT list_contains(hdr, x))) + len(list_filter(hdr, lambda x: NOT list_contains(exp, x))) > 0
     AS drifted
 FROM h"""
+
+DROP_RETAIL_RETRIES_SQL = _over_rows("""SELECT event_id, user_id, session_id, event_type, product_id, country,
+  event_ts, price FROM (SELECT *, lag(event_ts) OVER (
+    PARTITION BY user_id, session_id, event_type, product_id, country, price, event_ts IS NULL
+    ORDER BY event_ts, event_id NULLS LAST) AS before FROM retail)
+WHERE event_ts IS NULL OR before IS NULL OR event_ts - before > INTERVAL 3 SECOND""")

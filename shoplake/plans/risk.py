@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.operators import risk
+from shoplake.operators import recent, risk
 from shoplake.sources import tables
 
 SCORED_COLUMNS = ("txn_id", "customer_id", "amount", "is_international", "merchant_category",
@@ -26,6 +26,13 @@ def evaluate_auc(spark: SparkSession, root: str) -> DataFrame:
     return risk.auc_of_point_score(fraud_risk_scores(spark, root), "risk_score", "label_is_fraud")
 
 
+def fraud_customer_velocity(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction with its customer's count and amount over the past hour, a burst flag and the rule score."""
+    merged = risk.merged_transactions(risk.score_transactions(tables.card_txns(spark, root)))
+    return recent.hourly_velocity(merged).select("customer_id", "txn_id", "ts", "amount", "txns_1h", "amount_1h",
+                                                 "is_burst", "risk_score", "alert")
+
+
 def flag_sensor_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Every air reading with its anomaly flag."""
     return risk.flag_anomalies(tables.air_readings(spark, root)).select(
@@ -37,6 +44,11 @@ def anomaly_rate(spark: SparkSession, root: str) -> DataFrame:
     return risk.anomaly_rate(flag_sensor_anomalies(spark, root))
 
 
+def sensor_hourly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Readings, fine dust and anomalies per sensor and hour."""
+    return risk.hourly_profile(flag_sensor_anomalies(spark, root))
+
+
 def top_anomalous_sensors(spark: SparkSession, root: str) -> DataFrame:
     """The three sensors with the most anomalous readings."""
     return risk.top_anomalous_sensors(flag_sensor_anomalies(spark, root))
@@ -79,3 +91,22 @@ FROM ({FLAG_SENSOR_ANOMALIES_SQL})"""
 
 TOP_ANOMALOUS_SENSORS_SQL = f"""SELECT sensor_id, CAST(sum(is_anomaly) AS BIGINT) AS anomalies
 FROM ({FLAG_SENSOR_ANOMALIES_SQL}) GROUP BY sensor_id ORDER BY anomalies DESC, sensor_id LIMIT 3"""
+
+FRAUD_CUSTOMER_VELOCITY_SQL = """WITH s AS (
+  SELECT *, coalesce(try_strptime(txn_ts, '%Y-%m-%d %H:%M:%S'), try_strptime(txn_ts, '%Y-%m-%dT%H:%M:%S')) AS t,
+    (CASE WHEN amount >= 1000 THEN 2 ELSE 0 END) + (CASE WHEN is_international = 1 THEN 2 ELSE 0 END)
+    + (CASE WHEN merchant_category IN ('electronics', 'travel') THEN 1 ELSE 0 END) AS points FROM card_txns),
+m AS (SELECT customer_id, txn_id, min(t) AS ts, max(amount) AS amount, CAST(max(points) AS INTEGER) AS risk_score
+  FROM s GROUP BY 1, 2),
+v AS (SELECT *, CASE WHEN ts IS NOT NULL THEN count(*) OVER hour END AS txns_1h,
+    CASE WHEN ts IS NOT NULL THEN sum(amount) OVER hour END AS amount_1h
+  FROM m WINDOW hour AS (PARTITION BY customer_id ORDER BY ts
+    RANGE BETWEEN INTERVAL 3599 SECOND PRECEDING AND CURRENT ROW))
+SELECT customer_id, txn_id, ts, amount, txns_1h, amount_1h,
+  CAST(coalesce(txns_1h >= 3, false) AS INTEGER) AS is_burst, risk_score, CAST(risk_score >= 3 AS INTEGER) AS alert
+FROM v"""
+
+SENSOR_HOURLY_PROFILE_SQL = f"""SELECT sensor_id, date_trunc('hour', coalesce(
+    try_strptime(reading_ts, '%Y-%m-%d %H:%M:%S'), try_strptime(reading_ts, '%Y-%m-%dT%H:%M:%S'))) AS hour,
+  count(*) AS readings, avg(pm25) AS mean_pm25, max(pm25) AS max_pm25, CAST(sum(is_anomaly) AS BIGINT) AS anomalies
+FROM ({FLAG_SENSOR_ANOMALIES_SQL}) GROUP BY 1, 2"""

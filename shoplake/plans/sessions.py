@@ -49,7 +49,7 @@ def index_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def one_hot_categories(spark: SparkSession, root: str) -> DataFrame:
     """Country and channel indicator arrays per session row."""
-    out = purchase.one_hot(dataset_from_tables(spark, root))
+    out = purchase.one_hot(materialized_dataset(spark, root))
     return out.select(*GROUP_KEYS, "country_vec", "channel_vec")
 
 
@@ -63,7 +63,13 @@ def assemble_features(spark: SparkSession, root: str) -> DataFrame:
 
 def scale_features(spark: SparkSession, root: str) -> DataFrame:
     """The five numerics of complete session rows scaled by their sample deviation."""
-    return clusters.scaled_columns(complete_rows(dataset_from_tables(spark, root)))
+    return clusters.scaled_columns(complete_rows(materialized_dataset(spark, root)))
+
+
+def run_clustering(spark: SparkSession, dataset_path: str, out: str) -> DataFrame:
+    """Whole clustering job: the dataset table's complete rows with their cluster, written as Parquet."""
+    write_parquet(clusters.cluster(complete_rows(spark.read.parquet(dataset_path))), out)
+    return spark.read.parquet(out)
 
 
 def cluster_sessions(spark: SparkSession, root: str) -> DataFrame:
@@ -87,8 +93,8 @@ class TrainingResult:
     auc: float
 
 
-def train_purchase_model(spark: SparkSession, dataset_path: str, model_path: str) -> TrainingResult:
-    """Whole training job: fit on the dataset table, score its rows, report AUC, save the model.
+def train_purchase_model(spark: SparkSession, dataset_path: str, model_path: str, scored_path: str) -> TrainingResult:
+    """Whole training job: fit on the dataset table, save the model, store its rows' scores, report AUC.
 
     The reported AUC is measured on the training rows themselves; the label
     partly leaks through the counts, so it is not a measure of model quality
@@ -97,14 +103,15 @@ def train_purchase_model(spark: SparkSession, dataset_path: str, model_path: str
     sessions = complete_rows(spark.read.parquet(dataset_path))
     model = purchase.train(sessions)
     purchase.save(model, model_path)
-    scored = purchase.score(model, sessions, keep=GROUP_KEYS + (purchase.LABEL,))
-    return TrainingResult(model, scored, purchase.training_auc(model, sessions))
+    write_parquet(purchase.score(model, sessions, keep=GROUP_KEYS + (purchase.LABEL,)), scored_path)
+    return TrainingResult(model, spark.read.parquet(scored_path), purchase.training_auc(model, sessions))
 
 
 def _trained_from_tables(spark: SparkSession, root: str) -> TrainingResult:
     path = scratch_path(spark, "session-dataset")
     dataset_from_tables(spark, root).write.parquet(path)
-    return train_purchase_model(spark, path, scratch_path(spark, "purchase-model"))
+    return train_purchase_model(spark, path, scratch_path(spark, "purchase-model"),
+                                scratch_path(spark, "scored-sessions"))
 
 
 def train_purchase_model_from_tables(spark: SparkSession, root: str) -> DataFrame:
@@ -174,10 +181,13 @@ def score_report(scored: DataFrame) -> DataFrame:
 
 def score_drift_report(spark: SparkSession, root: str) -> DataFrame:
     """Score report of the trained model, published as a one-row CSV."""
-    report = score_report(_trained_from_tables(spark, root).scored)
-    path = scratch_path(spark, "score-report")
-    lake.write_csv_report(report, path)
-    return spark.read.option("header", True).schema("slice string, rows bigint, avg_score double").csv(path)
+    return publish_score_report(_trained_from_tables(spark, root).scored, scratch_path(spark, "score-report"))
+
+
+def publish_score_report(scored: DataFrame, path: str) -> DataFrame:
+    """Write the report on stored scores as one CSV file and read it back."""
+    lake.write_csv_report(score_report(scored), path)
+    return scored.sparkSession.read.option("header", True).schema("slice string, rows bigint, avg_score double").csv(path)
 
 
 def basket_rules_job(spark: SparkSession, landing_root: str) -> DataFrame:
@@ -203,9 +213,8 @@ filled AS (SELECT event_id, user_id, session_id, event_type, product_id, qty, pr
   coalesce(country, 'UNKNOWN') AS country, coalesce(channel, 'UNKNOWN') AS channel, event_ts, user_agent, ts FROM f),
 kept AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ts DESC NULLS LAST,
-    user_id DESC NULLS LAST, session_id DESC NULLS LAST, event_type DESC NULLS LAST, product_id DESC NULLS LAST,
-    qty DESC NULLS LAST, price DESC NULLS LAST, country DESC NULLS LAST, channel DESC NULLS LAST,
-    event_ts DESC NULLS LAST, user_agent DESC NULLS LAST) AS rn FROM filled) WHERE rn = 1),
+    md5(concat_ws('|', user_id, session_id, event_type, product_id, qty, price, country, channel, event_ts, user_agent,
+      ts)) DESC) AS rn FROM filled) WHERE rn = 1),
 g AS (
   SELECT session_id, user_id, country, channel, count(*) AS events_total,
     count(*) FILTER (WHERE event_type = 'view') AS views,

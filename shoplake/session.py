@@ -16,20 +16,25 @@ from pyspark.sql import SparkSession
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def build_session(master: str = "local[*]", app: str = "shoplake", shuffle_partitions: int = 8,
+def build_session(master: str | None = None, app: str = "shoplake", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """A session with the settings the library expects (UTC, AQE, no UI)."""
+    """A session with the settings the library expects (UTC, AQE, no UI).
+
+    Without ``master`` and ``shuffle_partitions`` the cluster's own settings stay in force.
+    """
     builder = (
-        SparkSession.builder.master(master)
-        .appName(app)
+        SparkSession.builder.appName(app)
         .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
     )
+    if master:
+        builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for k, v in (extra or {}).items():
         builder = builder.config(k, v)
     spark = builder.getOrCreate()
@@ -66,4 +71,16 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-__all__ = ["build_session", "use_utc", "shared_dir", "scratch_path", "CHECKPOINT_CONF"]
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it takes it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def remove_made(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the running job made itself under a new name."""
+    files, target = file_system(spark, path)
+    files.delete(target, True)
+
+
+__all__ = ["build_session", "use_utc", "shared_dir", "scratch_path", "file_system", "remove_made", "CHECKPOINT_CONF"]

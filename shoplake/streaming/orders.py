@@ -8,12 +8,14 @@ country; both emit their complete result after each micro-batch.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplake.session import file_system, remove_made
 from shoplake.sources.orders import decode_orders, order_rows
 from shoplake.streaming.state import start_with
 
@@ -39,21 +41,50 @@ def revenue_by_country(orders: DataFrame) -> DataFrame:
         .orderBy(F.col("revenue_total").desc())
 
 
-def _replace_snapshot(path: str):
+# Versions of a snapshot that a run keeps: the newest, and the one that readers may still be reading.
+KEPT_VERSIONS = 2
+
+
+def _replace_snapshot(path: str, shown_rows: int = 0):
+    """A batch handler that writes each complete result as a new version of the snapshot at ``path``."""
+    made: list[str] = []
+
     def write(batch: DataFrame, _batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        version = f"{path.rstrip('/')}/version-{time.time_ns():020d}"
+        batch.persist()
+        try:
+            if shown_rows:
+                batch.orderBy("window_start").show(shown_rows, truncate=False)
+            batch.write.parquet(version)
+        finally:
+            batch.unpersist()
+        made.append(version)
+        while len(made) > KEPT_VERSIONS:
+            remove_made(batch.sparkSession, made.pop(0))
     return write
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of the snapshot at ``path``.
+
+    Spark marks a table complete when all its files are in place, so a version that is being
+    written, or was cut short, is never read.
+    """
+    files, root = file_system(spark, path)
+    versions = [status.getPath() for status in files.listStatus(root)]
+    complete = [str(v) for v in versions if files.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
+    return spark.read.parquet(max(complete))
+
+
 def snapshot_sink(aggregate: DataFrame, path: str, checkpoint: str, available_now: bool = True,
                   name: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Keep the complete current aggregate as a Parquet snapshot, replaced every micro-batch.
 
     The Parquet sink only appends, so the complete result goes through
-    ``foreachBatch`` and overwrites the snapshot. The aggregation state and
+    ``foreachBatch`` and becomes a new version of the snapshot, which
+    :func:`read_snapshot` finds once it is complete. The aggregation state and
     source progress live in ``checkpoint``, so a restart resumes the totals
-    without counting a message twice. A reader may briefly see a partly
-    replaced snapshot.
+    without counting a message twice.
     """
     writer = (aggregate.writeStream.outputMode("complete").foreachBatch(_replace_snapshot(path))
               .option("checkpointLocation", checkpoint))
@@ -64,17 +95,6 @@ def snapshot_sink(aggregate: DataFrame, path: str, checkpoint: str, available_no
     return start_with(aggregate.sparkSession, writer, state_partitions)
 
 
-def _show_and_replace(path: str, rows: int):
-    def handle(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.orderBy("window_start").show(rows, truncate=False)
-            batch.write.mode("overwrite").parquet(path)
-        finally:
-            batch.unpersist()
-    return handle
-
-
 @dataclass
 class OrderKpiQueries:
     per_minute: StreamingQuery
@@ -93,7 +113,7 @@ def start_order_kpis(messages: DataFrame, minute_path: str, country_path: str, c
     orders = ingest_orders(messages)
     root = checkpoint_root.rstrip("/")
     writer = (revenue_per_minute(orders).writeStream.outputMode("complete")
-              .foreachBatch(_show_and_replace(minute_path, console_rows))
+              .foreachBatch(_replace_snapshot(minute_path, console_rows))
               .option("checkpointLocation", f"{root}/per_minute"))
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -104,31 +124,29 @@ def start_order_kpis(messages: DataFrame, minute_path: str, country_path: str, c
 
 
 def run_order_kpis(spark: SparkSession, messages: DataFrame, minute_path: str, country_path: str,
-                   checkpoint_root: str, state_partitions: int | None = None) -> DataFrame:
-    """Run both KPI queries to the end of the available messages; returns the per-minute result."""
+                   checkpoint_root: str, state_partitions: int | None = None, available_now: bool = True) -> DataFrame:
+    """Run both KPI queries and return the per-minute result.
+
+    They end with the available messages, or else run until either of them stops.
+    """
     spark.streams.resetTerminated()  # streams that ended earlier are not this job's
-    queries = start_order_kpis(messages, minute_path, country_path, checkpoint_root,
+    queries = start_order_kpis(messages, minute_path, country_path, checkpoint_root, available_now=available_now,
                                state_partitions=state_partitions)
     both = (queries.per_minute, queries.by_country)
     try:
         spark.streams.awaitAnyTermination()
-        for query in both:
+        for query in both if available_now else ():
             query.awaitTermination()
     finally:
         for query in both:
             query.stop()
-    return spark.read.parquet(minute_path)
+    return read_snapshot(spark, minute_path)
 
 
-def run_to_memory(aggregate: DataFrame, name: str, checkpoint: str,
-                  state_partitions: int | None = None) -> DataFrame:
-    """Run a complete-mode aggregate over everything available and return its final result."""
-    spark = aggregate.sparkSession
-    writer = (aggregate.writeStream.outputMode("complete").format("memory").queryName(name)
-              .option("checkpointLocation", checkpoint).trigger(availableNow=True))
-    q = start_with(spark, writer, state_partitions)
-    q.awaitTermination()
-    return spark.table(name)
+def run_snapshot(aggregate: DataFrame, path: str, checkpoint: str, state_partitions: int | None = None) -> DataFrame:
+    """Run an aggregate over everything available and return its final snapshot."""
+    snapshot_sink(aggregate, path, checkpoint, state_partitions=state_partitions).awaitTermination()
+    return read_snapshot(aggregate.sparkSession, path)
 
 
 def run_append(rows: DataFrame, path: str, checkpoint: str) -> DataFrame:

@@ -44,3 +44,16 @@ def test_channel_counts_job(spark, tmp_dir):
                  "--checkpoint", os.path.join(tmp_dir, "ck")], spark=spark) == 0
     rows = spark.read.parquet(out).collect()
     assert [(str(r.window_start)[11:16], r.channel, r.events) for r in rows] == [("10:00", "paid", 2)]
+
+
+def test_model_jobs_share_their_tables(spark, sf_small, tmp_dir):
+    from shoplake.__main__ import main
+    from shoplake.plans import sessions
+
+    dataset, model, scored, report, groups = (os.path.join(tmp_dir, n) for n in ("data", "model", "scored", "report", "groups"))
+    sessions.dataset_from_tables(spark, sf_small).write.parquet(dataset)
+    assert main(["train", "--dataset", dataset, "--model", model, "--scored", scored], spark=spark) == 0
+    assert main(["score-report", "--scored", scored, "--out", report], spark=spark) == 0
+    assert main(["clusters", "--dataset", dataset, "--out", groups], spark=spark) == 0
+    row = spark.read.option("header", True).csv(report).first()
+    assert int(row.rows) == spark.read.parquet(scored).count() == spark.read.parquet(groups).count() > 0

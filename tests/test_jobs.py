@@ -62,10 +62,15 @@ def test_cleaning_then_curation(spark, tmp_dir):
 
     repeated = _catalog(os.path.join(tmp_dir, "catalog2.json"),
                         [{"product_id": "p1", "category": "toys"}, {"product_id": "p1", "category": "games"}])
+    doubled = cleaning.run_curation(spark, os.path.join(tmp_dir, "clean"), repeated,
+                                    os.path.join(tmp_dir, "curated2"), os.path.join(tmp_dir, "serving2"))
+    assert doubled.gate == {"rows": 3, "null_country": 0, "duplicate_event_ids": 1}
+
+    res.clean.unionByName(res.clean).write.parquet(os.path.join(tmp_dir, "unclean"))
     with pytest.raises(QualityGateError):
-        cleaning.run_curation(spark, os.path.join(tmp_dir, "clean"), repeated,
-                              os.path.join(tmp_dir, "curated2"), os.path.join(tmp_dir, "serving2"))
-    assert not os.path.exists(os.path.join(tmp_dir, "curated2"))
+        cleaning.run_curation(spark, os.path.join(tmp_dir, "unclean"), good, os.path.join(tmp_dir, "curated3"),
+                              os.path.join(tmp_dir, "serving3"))
+    assert not os.path.exists(os.path.join(tmp_dir, "curated3"))
 
 
 def test_serving_views_job_equals_dataframe_version(spark, sf_small, tmp_dir):

@@ -78,3 +78,12 @@ def test_except_against_own_filter_plans_no_join(spark, sf_small):
     plan = _plan(clickstream.except_distinct_rows(spark, sf_small))
     assert "Join" not in plan
     assert len(re.findall(r"FileScan parquet", plan)) == 1
+
+
+def test_funnel_does_not_shuffle_unused_columns(spark, sf_small):
+    from shoplake.plans import cleaning
+
+    plan = _plan(cleaning.daily_funnel(cleaning.cleaned_from_tables(spark, sf_small)))
+    dealt = plan[plan.rindex("WindowGroupLimit"):]
+    kept = dealt[dealt.index("Project ["):].split("]")[0]
+    assert "user_id" in kept and "user_agent#" not in kept.replace("cast(user_agent", "").split("md5(")[0]

@@ -12,6 +12,8 @@ CASES = [
     (plans.evaluate_auc, plans.EVALUATE_AUC_SQL),
     (plans.flag_sensor_anomalies, plans.FLAG_SENSOR_ANOMALIES_SQL),
     (plans.anomaly_rate, plans.ANOMALY_RATE_SQL),
+    (plans.fraud_customer_velocity, plans.FRAUD_CUSTOMER_VELOCITY_SQL),
+    (plans.sensor_hourly_profile, plans.SENSOR_HOURLY_PROFILE_SQL),
 ]
 
 

@@ -77,7 +77,7 @@ def test_snapshot_resumes_without_double_counting(spark, tmp_dir):
                                 (_order("b", "10:00:30", country="CA"), 0, 1, "2026-03-01 10:00:31")], 1)
     agg = orders.revenue_by_country(orders.ingest_orders(order_source.topic_copy_stream(spark, topic + "/*")))
     orders.snapshot_sink(agg, snap, ck).awaitTermination()
-    assert {r.country: (r.revenue_total, r.orders_total) for r in spark.read.parquet(snap).collect()} == \
+    assert {r.country: (r.revenue_total, r.orders_total) for r in orders.read_snapshot(spark, snap).collect()} == \
         {"US": (20.0, 1), "CA": (20.0, 1)}
     # A redelivery (same message, new offset), a late order and a message without country.
     _topic_files(spark, topic, [(_order("a", "10:00:05"), 0, 2, "2026-03-01 10:05:00"),
@@ -86,7 +86,7 @@ def test_snapshot_resumes_without_double_counting(spark, tmp_dir):
                                              "event_time": "2026-03-01T10:00:00"}), 0, 4, "2026-03-01 10:05:02")], 2)
     agg = orders.revenue_by_country(orders.ingest_orders(order_source.topic_copy_stream(spark, topic + "/*")))
     orders.snapshot_sink(agg, snap, ck).awaitTermination()
-    assert {r.country: (r.revenue_total, r.orders_total) for r in spark.read.parquet(snap).collect()} == \
+    assert {r.country: (r.revenue_total, r.orders_total) for r in orders.read_snapshot(spark, snap).collect()} == \
         {"US": (45.0, 3), "CA": (20.0, 1)}
 
 
