@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -21,6 +23,18 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType | str | None =
     return reader.csv(path)
 
 
+# Names that Spark's stores have under other names in PyArrow.
+ARROW_SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "file:///dbfs/"}
+
+
+def arrow_uri(path: str) -> str:
+    """A path or URI that Spark reads, as PyArrow's file systems take it."""
+    for scheme, own in ARROW_SCHEMES.items():
+        if path.startswith(scheme):
+            return own + path[len(scheme):].lstrip("/")
+    return path if "://" in path else "file://" + os.path.abspath(path.removeprefix("file:"))
+
+
 def write_parquet(df: DataFrame, path: str) -> None:
     """Replace the Parquet table at ``path``."""
     df.write.mode("overwrite").parquet(path)

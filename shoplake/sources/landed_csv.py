@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import parse_timestamp
 from shoplake.session import scratch_path, use_utc
+from shoplake.sources.files import arrow_uri
 
 # Column names a retail batch must carry, in their expected order.
 RETAIL_COLUMNS = ("event_id", "user_id", "session_id", "event_type", "product_id", "country",
@@ -72,10 +73,11 @@ def _first_lines():
         for pdf in batches:
             headers = []
             for uri in pdf["path"]:
-                if uri.startswith("file:"):
-                    fs, path = pafs.LocalFileSystem(), "/" + unquote(uri[len("file:"):]).lstrip("/")
+                where = arrow_uri(uri)
+                if where.startswith("file:"):
+                    fs, path = pafs.LocalFileSystem(), "/" + unquote(where[len("file:"):]).lstrip("/")
                 else:
-                    fs, path = pafs.FileSystem.from_uri(uri)
+                    fs, path = pafs.FileSystem.from_uri(where)
                 with fs.open_input_stream(path) as fh:
                     chunk, line = b"", b""
                     while b"\n" not in line:

@@ -120,3 +120,12 @@ def test_scan_csv_infers_or_takes_schema(spark, tmp_dir):
     assert sorted((r.id, r.price) for r in inferred.collect()) == [(1, 2.5), (2, None)]
     declared = scan_csv(spark, path, "id string, price double")
     assert dict(declared.dtypes) == {"id": "string", "price": "double"}
+
+
+def test_store_names_for_reading_headers():
+    from shoplake.sources.files import arrow_uri
+
+    assert arrow_uri("s3a://bucket/a/b.csv") == "s3://bucket/a/b.csv"
+    assert arrow_uri("dbfs:/landing/a.csv") == "file:///dbfs/landing/a.csv"
+    assert arrow_uri("file:/landing/a.csv") == arrow_uri("/landing/a.csv") == "file:///landing/a.csv"
+    assert arrow_uri("hdfs://host/a") == "hdfs://host/a"

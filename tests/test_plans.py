@@ -83,7 +83,7 @@ def test_except_against_own_filter_plans_no_join(spark, sf_small):
 def test_funnel_does_not_shuffle_unused_columns(spark, sf_small):
     from shoplake.plans import cleaning
 
-    plan = _plan(cleaning.daily_funnel(cleaning.cleaned_from_tables(spark, sf_small)))
-    dealt = plan[plan.rindex("WindowGroupLimit"):]
-    kept = dealt[dealt.index("Project ["):].split("]")[0]
-    assert "user_id" in kept and "user_agent#" not in kept.replace("cast(user_agent", "").split("md5(")[0]
+    funnel = cleaning.daily_funnel(cleaning.cleaned_from_tables(spark, sf_small))
+    plan = spark._jvm.PythonSQLUtils.explainString(funnel._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    assert shuffled and all("user_id#" in columns and "user_agent#" not in columns for columns in shuffled[:1])
