@@ -2,7 +2,7 @@
 
 Patterns give the candidates. Their values are then counted over the whole corpus by the distinct
 owners and repositories that hold them: a value that many owners share is an example copied around,
-while one that looks random and stays with a few owners is probably a live credential. All steps
+while one that stays with a few owners is probably a live credential, unless it is filler. All steps
 are DataFrame expressions; texts are scanned once and only short findings are shuffled.
 """
 
@@ -21,12 +21,13 @@ PATTERNS = (
 )
 BASE = tuple(kind for kind, *_ in PATTERNS)
 KINDS = (*BASE, "live", "example")
-# A value looks random if it mixes letters and digits and uses at least so many characters.
-RANDOM_CHARACTERS = 8
+# Values whose characters have a lower entropy, in bits, are filler such as xxxx-xxxx-xxxx. Passwords of
+# letters only, or of digits only, are well above it.
+FILLER_ENTROPY = 1.5
 # A value with at least so many owners is a copied example. Fewer may be forks that leak one credential.
 WIDELY_COPIED = 5
 MASK = "<redacted>"
-MATCHES = "array<struct<kind:int,order:int,gap:int,size:int,value_size:int,value_hash:string,random:boolean>>"
+MATCHES = "array<struct<kind:int,order:int,gap:int,size:int,value_size:int,value_hash:string,secret:boolean>>"
 
 
 def whole_text(text_col: str | Column) -> Column:
@@ -34,17 +35,38 @@ def whole_text(text_col: str | Column) -> Column:
     return F.coalesce(F.col(text_col) if isinstance(text_col, str) else text_col, F.lit(""))
 
 
+def entropy(value: Column) -> Column:
+    """Bits per character of a value, by how often it uses each character."""
+    size = F.length(value)
+
+    def bits(character: Column) -> Column:
+        share = (size - F.length(F.replace(value, character, F.lit("")))) / size
+        return -share * F.log2(share)
+
+    return F.aggregate(F.array_distinct(F.split(value, "")), F.lit(0.0), lambda total, c: total + bits(c))
+
+
+def could_be_secret(kind: str, value: Column) -> Column:
+    """Whether a value can be a credential: any access key, and of the others all but filler.
+
+    Digits that nothing is assigned to are numbers, so a bare hexadecimal value needs a letter.
+    """
+    if kind == "access":
+        return F.lit(True)
+    varied = entropy(value) >= FILLER_ENTROPY
+    return varied & value.rlike("[a-f]") if kind == "hex" else varied
+
+
 def matches(text: Column, number: int) -> Column:
     """All matches of one pattern in order: kind, order, code points before and in it, its value."""
-    _, pattern, group, _ = PATTERNS[number]
+    kind, pattern, group, _ = PATTERNS[number]
     parts = F.arrays_zip(F.transform(F.split(text, pattern, -1), F.length).alias("gap"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("whole"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(group)).alias("value"))
     found = F.transform(parts, lambda p, i: F.struct(
         F.lit(number).alias("kind"), i.alias("order"), p["gap"].alias("gap"), F.length(p["whole"]).alias("size"),
         F.length(p["value"]).alias("value_size"), F.sha2(p["value"], 256).alias("value_hash"),
-        (p["value"].rlike("[A-Za-z]") & p["value"].rlike("[0-9]")
-         & (F.size(F.array_distinct(F.split(p["value"], ""))) >= RANDOM_CHARACTERS)).alias("random")))
+        could_be_secret(kind, p["value"]).alias("secret")))
     found = F.filter(found, lambda m: m["size"].isNotNull())  # the text after the last match has none
     return F.when(text.rlike(pattern), found).otherwise(F.array().cast(MATCHES))
 
@@ -56,8 +78,9 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
     Secrets come in text order. ``start`` and ``end`` count code points, the end exclusive. Kinds
     number :data:`KINDS`. ``owners`` and ``repositories`` count who holds the value in the corpus. A
-    value held by ``example_owners`` owners or more also gives an ``example`` span. One that looks
-    random and has fewer owners gives a ``live`` span, in however many of their repositories it is.
+    value held by ``example_owners`` owners or more also gives an ``example`` span. One with fewer
+    owners gives a ``live`` span, in however many of their repositories it is, if it could be a
+    credential in any place that holds it (:func:`could_be_secret`).
 
     A NULL text counts as empty and gives no secrets. A NULL owner or repository counts as one
     owner or repository. Repeated rows give a row each. Other columns are ignored, and an empty
@@ -78,21 +101,23 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
              .withColumn("end", F.sum(F.col("match.gap") + F.col("match.size")).over(before))
              .where(F.col("match.value_size") >= least)
              .select("row", "owner", "repository", "match.kind", (F.col("end") - F.col("match.size")).alias("start"),
-                     "end", "match.value_size", "match.value_hash", "match.random"))
+                     "end", "match.value_size", "match.value_hash", "match.secret"))
     found = stored(found, "secrets")
 
-    holders = (found.groupBy("value_hash", "owner", "repository").agg(F.lit(1).alias("one"))
-               .groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"))
-               .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+    secret = F.max("secret").alias("secret")
+    holders = (found.groupBy("value_hash", "owner", "repository").agg(secret)
+               .groupBy("value_hash", "owner").agg(F.count("*").alias("repositories"), secret)
+               .groupBy("value_hash").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"),
+                                          secret))
     judged = (F.when(F.col("owners") >= example_owners, KINDS.index("example"))
-              .when(F.col("random"), KINDS.index("live")))
+              .when(F.col("secret"), KINDS.index("live")))
 
     def span(start: Column, kind: Column) -> Column:
         return F.struct(start.alias("start"), kind.alias("kind"), "end", "value_hash", "owners", "repositories")
 
     spans = F.array(span(F.col("start"), F.col("kind")),
                     F.when(judged.isNotNull(), span(F.col("end") - F.col("value_size"), judged)))
-    by_row = (found.join(holders, "value_hash").select("row", F.explode(F.array_compact(spans)).alias("span"))
+    by_row = (found.drop("secret").join(holders, "value_hash").select("row", F.explode(F.array_compact(spans)).alias("span"))
               .groupBy("row").agg(F.array_sort(F.collect_set("span")).alias("secrets")))  # no more than the text has
     return (scanned.join(by_row, "row", "left")
             .select("doc_id", F.coalesce("secrets", F.array().cast(by_row.schema["secrets"].dataType))
