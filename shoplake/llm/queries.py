@@ -17,11 +17,14 @@ from shoplake.llm import (
     chat_format,
     embedding_dedup,
     exact_dedup,
+    lm_score,
+    merkle,
     packing,
     quality,
     secret_scan,
     simhash,
     substring_dedup,
+    token_alignment,
 )
 from shoplake.sources.tables import table
 
@@ -32,6 +35,12 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def piece_model(folder: str | None = None) -> bytes:
+    """The sentencepiece vocabulary in ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        return file.read()
+
+
 def packed_digest(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     """Packed pieces with a checksum in place of their tokens."""
     return packing.pack_documents(docs, tokenizer_json).select(
@@ -103,3 +112,44 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """All documents' word counts before and after removing passages that earlier documents hold."""
     return substring_dedup.remove_repeated_passages(table(spark, root, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """All documents' log10 probability under a model learned from four fifths of them, by a hash of the id."""
+    fifth = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
+    scored = lm_score.score_documents(table(spark, root, "documents"), piece_model(), learn=fifth != 1)
+    return scored.select("doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score")
+
+
+def verified_manifest(docs: DataFrame, block_levels: int = 10) -> DataFrame:
+    """Documents' hashes and proofs, with every seventh (by a hash of the id) tampered with before it is verified."""
+    fields = [F.col(name) for name in ("doc_id", "source", "lang", "n_chars", "text")]
+    seventh = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(7)) == 0
+    changed = merkle.leaf_hash(*fields[:3], F.col("n_chars") + 1, fields[4])
+    leaves = docs.select("doc_id", "lang", merkle.leaf_hash(*fields).alias("leaf"),
+                         F.when(seventh, changed).alias("changed"))
+    proof = F.col("proof")
+    return (merkle.manifest(leaves, group_col="lang", order_col="doc_id", hash_col="leaf", block_levels=block_levels)
+            .select("row.doc_id", "row.leaf", "subroot", "root", merkle.proof_hash(proof).alias("proof_sha256"),
+                    merkle.proven_root(F.coalesce("row.changed", "row.leaf"), proof).alias("folded_root"))
+            .withColumn("verified", F.col("folded_root") == F.col("root")))
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The Merkle tree over all documents, one subtree for each language, with a check of every proof."""
+    return verified_manifest(table(spark, root, "documents"))
+
+
+def alignment_digest(docs: DataFrame, byte_tokenizer: str, piece_vocabulary: bytes) -> DataFrame:
+    """Documents' links between the tokens of two tokenizers as counts, with a digest of the groups."""
+    tokens = token_alignment.align_tokens(docs, byte_tokenizer, piece_vocabulary)
+    groups = token_alignment.spell_groups(tokens).select(
+        "row", "doc_id", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
+    return token_alignment.score_links(tokens).join(groups, "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def token_groups(spark: SparkSession, root: str) -> DataFrame:
+    """All documents' byte-level BPE tokens aligned with their sentencepiece tokens."""
+    return alignment_digest(table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"), piece_model())
