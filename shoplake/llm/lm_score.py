@@ -36,9 +36,9 @@ PRIOR_WORDS = 100
 FREQUENT_SHARE = 1 / (1 << 17)
 FREQUENT_BYTES = 64
 # Different words counted in a task before the counts go back to Spark.
-COUNTED = 500_000
-# Bytes of rare words gathered before a batch goes back to Spark.
-BATCH_BYTES = 16 << 20
+COUNTED = 200_000
+# Rare words of documents gathered before a batch goes back to Spark.
+GATHERED = 100_000
 
 
 def words_of(text: str | None) -> list[bytes]:
@@ -171,32 +171,35 @@ def document_parts(docs: DataFrame, frequent: dict[bytes, tuple[float, float, bo
         "doc_id", "learned", F.lit(0).cast("long").alias("n_tokens"), F.lit(0).cast("long").alias("n_known"),
         F.lit(0.0).alias("base_score"), F.lit(0.0).alias("score"),
         F.expr("cast(array() as array<struct<word: binary, n: long>>)").alias("rare")).schema
-    use_type = pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value.get
         for batch in batches:
-            rows, first, held = [], 0, 0
+            sums, words, uses, ends, first = [], [], [], [0], 0
             for at, text in enumerate(batch.column(1), 1):
-                words = [*words_of(text.as_py()), END]
+                counts = Counter(words_of(text.as_py()))
+                counts[END] = 1
                 base = score = 0.0
-                n_known, rare = 0, []
-                for word, n in Counter(words).items():
+                n_known = 0
+                for word, n in counts.items():
                     value = known(word)
                     if value is None:
-                        rare.append({"word": word, "n": n})
-                        held += len(word)
+                        words.append(word)
+                        uses.append(n)
                     else:
                         base += n * value[0]
                         score += n * value[1]
                         n_known += n * value[2]
-                rows.append((len(words), n_known, base, score, rare))
-                if held >= BATCH_BYTES or at == len(batch):
-                    tokens, knowns, bases, scores, rares = zip(*rows)
+                sums.append((counts.total(), n_known, base, score))
+                ends.append(len(words))
+                if len(words) >= GATHERED or at == len(batch):
+                    tokens, knowns, bases, scores = zip(*sums)
+                    rare = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(uses, pa.int64())],
+                                                      names=["word", "n"])
                     yield pa.RecordBatch.from_arrays(
                         [batch.column(0)[first:at], batch.column(2)[first:at], pa.array(tokens, pa.int64()),
                          pa.array(knowns, pa.int64()), pa.array(bases, pa.float64()), pa.array(scores, pa.float64()),
-                         pa.array(rares, use_type)], names=schema.names)
-                    rows, first, held = [], at, 0
+                         pa.ListArray.from_arrays(pa.array(ends, pa.int32()), rare)], names=schema.names)
+                    sums, words, uses, ends, first = [], [], [], [0], at
 
     return docs.mapInArrow(summed, schema)

@@ -15,7 +15,7 @@ from itertools import chain, pairwise
 import numpy as np
 
 # Bytes of words spelled at once.
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17
 # Added to a merge's rank before it is turned into a first guess of the piece's frequency.
 RANK_OFFSET = 10
 LENGTH_BIT = 32
