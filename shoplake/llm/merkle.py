@@ -13,11 +13,8 @@ ancestor's siblings to its own, until every leaf has reached the root: six joins
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Callable, Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,40 +52,39 @@ def numbered(rows: DataFrame, tree: str, order: list[Column]) -> DataFrame:
             .drop("_part", "_at", "_first", "_start"))
 
 
-def hashed_levels(levels: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """A function that hashes blocks of nodes up to the tree's root or the next block's level.
+def hashed_levels(blocks: DataFrame, levels: int) -> DataFrame:
+    """The nodes of each block and their ancestors, up to the tree's root or the next block's level.
 
-    It gives each node and the ``size`` of its tree on that level. Nodes that go on into the next
-    block have no siblings yet.
+    ``blocks`` holds ``hashes``, a block's nodes in order, and ``size``, the number of the tree's nodes
+    on that level. Nodes that go on into the next block have no siblings yet.
     """
-    def hashed(blocks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in blocks:
-            rows = []
-            for tree, block, level, size, nodes in batch.itertuples(index=False, name=None):
-                at, now = block << levels, [node["hash"] for node in sorted(nodes, key=lambda node: node["pos"])]
-                for height in range(level, level + levels):
-                    raw = [*map(bytes.fromhex, now), b""]
-                    rows += [(tree, height, at + i, size, own,
-                              raw[i - 1] if i % 2 else b"", b"" if i % 2 else raw[i + 1]) for i, own in enumerate(now)]
-                    if size == 1:
-                        break
-                    now = [hashlib.sha256("".join(now[i:i + 2]).encode()).hexdigest() for i in range(0, len(now), 2)]
-                    at, size = at >> 1, (size + 1) >> 1
-                else:
-                    rows.append((tree, level + levels, at, size, now[0], None, None))
-            yield pd.DataFrame(rows, columns=["tree", "level", "pos", "size", "hash", "left", "right"])
-
-    return hashed
+    last = "element_at(levels, -1)"
+    parents = f"transform(sequence(0, (size({last}) - 1) div 2)," \
+              f" i -> sha2(concat(get({last}, 2 * i), coalesce(get({last}, 2 * i + 1), '')), 256))"
+    siblings = "transform(hashes, (own, i) -> struct(i, own as hash, unhex(if(i % 2 = 1, hashes[i - 1], '')) as left," \
+               " unhex(if(i % 2 = 1, '', coalesce(get(hashes, i + 1), ''))) as right))"
+    steps = F.when(F.col("size") > 1, F.least(F.lit(levels), F.length(F.bin(F.col("size") - 1)))).otherwise(0)
+    hashed = (blocks.withColumn("steps", steps)
+              .withColumn("levels", F.expr("aggregate(if(steps = 0, array(), sequence(1, steps)), array(hashes),"
+                                           f" (levels, step) -> concat(levels, array({parents})))"))
+              .select("tree", "block", "level", "size", "steps", F.posexplode("levels").alias("up", "hashes"))
+              .select("tree", "block", "level", "size", "steps", "up", F.explode(F.expr(siblings)).alias("node")))
+    size = F.expr("shiftright(size + shiftleft(1L, up) - 1, up)")
+    goes_on = (F.col("up") == levels) & (size > 1)
+    return hashed.select(
+        "tree", (F.col("level") + F.col("up")).alias("level"),
+        F.expr(f"shiftright(shiftleft(block, {levels}), up) + node.i").alias("pos"), size.alias("size"), "node.hash",
+        F.when(~goes_on, F.col("node.left")).alias("left"), F.when(~goes_on, F.col("node.right")).alias("right"))
 
 
 def grown(leaves: DataFrame, levels: int) -> DataFrame:
     """All nodes of the trees over ``leaves`` (``tree``, ``pos``, ``size`` and ``hash``) with their siblings."""
-    schema = "tree long, level int, pos long, size long, hash string, left binary, right binary"
     now, done = leaves.withColumn("level", F.lit(0)), []
     while not done or not now.isEmpty():
+        nodes = F.array_sort(F.collect_list(F.struct("pos", "hash")))["hash"]
         blocks = (now.groupBy("tree", F.shiftright("pos", levels).alias("block"), "level", "size")
-                  .agg(F.collect_list(F.struct("pos", "hash")).alias("nodes")))
-        made = stored(blocks.mapInPandas(hashed_levels(levels), schema), "merkle-nodes")
+                  .agg(nodes.alias("hashes")))
+        made = stored(hashed_levels(blocks, levels), "merkle-nodes")
         done.append(made.where("left is not null"))
         now = made.where("left is null")
     return reduce(DataFrame.unionByName, done)

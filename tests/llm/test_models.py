@@ -170,7 +170,8 @@ def brute_alignment(rows: list[tuple]) -> Counter:
 @pytest.mark.parametrize("share", [0, 0.005, 1])
 def test_alignment_equals_a_walk_along_both_lists(spark, monkeypatch, share):
     monkeypatch.setattr(token_alignment, "FREQUENT_SHARE", share)
-    rows = [*DOCS, (20, " leading space"), (21, "double  space, <|endoftext|> and <s>"), (22, "ﬁ ligature"), (23, "½")]
+    rows = [*DOCS, (20, " leading space"), (21, "double  space, <|endoftext|> and <s>"), (22, "ﬁ ligature"), (23, "½"),
+            (24, "a\x1c b\u3000c \u00a0d  e \n f\n g\t h"), (25, " "), (26, "x\u2581y \u2581 z")]
     found = alignment_digest(documents(spark, rows), tokenizer_json("byte_bpe_50k.json"), piece_model()).collect()
     assert Counter(map(tuple, found)) == brute_alignment(rows)
 
@@ -182,7 +183,8 @@ def test_alignment_of_no_rows(spark):
 
 def test_links_in_slices(monkeypatch):
     """Slices of any size give the same links, a group larger than a slice included."""
-    groups = token_alignment.token_pair(tokenizer_json("byte_bpe_50k.json"), piece_model()).groups("½ qzxw " * 50)
+    pair = token_alignment.token_pair(tokenizer_json("byte_bpe_50k.json"), piece_model())
+    groups = [np.frombuffer(part, "<u4") for part in pair.groups("½ qzxw " * 50)]
     whole = token_alignment.distinct_links(*groups)
     monkeypatch.setattr(token_alignment, "SLICE_LINKS", 3)
     assert all(np.array_equal(a, b) for a, b in zip(token_alignment.distinct_links(*groups), whole))
