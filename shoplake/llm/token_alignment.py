@@ -13,6 +13,8 @@ up by a join, in which no pair is frequent enough to fill a task.
 
 from __future__ import annotations
 
+import json
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -21,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplake.llm.byte_bpe import byte_letters
+from shoplake.llm.byte_bpe import PIECES, byte_letters
 from shoplake.llm.components import stored
 from shoplake.session import scratch_path
 
@@ -30,9 +32,16 @@ FREQUENT_SHARE = 1 / (1 << 18)
 # A pair of ids as one number: the first tokenizer's id in the high bits.
 PAIR_BITS = 32
 # Links looked at at once, and those gathered before their pairs are counted.
-SLICE_LINKS = 1 << 20
+SLICE_LINKS = 1 << 18
 # Result bytes gathered before a batch goes back to Spark.
 BATCH_BYTES = 8 << 20
+# Where both tokenizers always cut.
+SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+# Characters of a long text aligned at once, up to the next such place.
+PART_CHARS = 1 << 16
+# Packed lists of a text: both tokenizers' ids, and how many of each the groups hold.
+GROUPS = ["first_ids", "second_ids", "first_sizes", "second_sizes"]
+NO_TOKENS = (b"", b"", b"", b"")
 
 
 class TokenPair:
@@ -40,16 +49,18 @@ class TokenPair:
 
     def __init__(self, byte_tokenizer: str, piece_model: bytes):
         from sentencepiece import SentencePieceProcessor
-        from tokenizers import Tokenizer
-
-        self._bytes = Tokenizer.from_str(byte_tokenizer)
-        self._bytes.no_truncation()
-        self._bytes.no_padding()
-        self._bytes.encode_special_tokens = True  # their strings in a text are plain text
-        letters = byte_letters()
-        special = {i: token.content.encode("utf-8") for i, token in self._bytes.get_added_tokens_decoder().items()}
-        spelled = {i: special[i] if i in special else bytes(map(letters.__getitem__, token))
-                   for token, i in self._bytes.get_vocab().items()}
+        from tiktoken import Encoding
+
+        spec, letters = json.loads(byte_tokenizer), byte_letters()
+        vocabulary, special = spec["model"]["vocab"], {token["content"] for token in spec["added_tokens"]}
+        merged = [vocabulary["".join(merge.split(" ") if isinstance(merge, str) else merge)]
+                  for merge in spec["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the byte-level tokenizer must number its tokens in the order of its merges")
+        ranks = {bytes(map(letters.__getitem__, token)): i for token, i in vocabulary.items() if token not in special}
+        # Special tokens are left out, so their strings in a text are plain text.
+        self._bytes = Encoding("bytes", pat_str=PIECES.pattern, mergeable_ranks=ranks, special_tokens={})
+        spelled = {i: token for token, i in ranks.items()}
         self._byte_tokens = [spelled.get(i, b"") for i in range(max(spelled) + 1)]
 
         self._pieces = SentencePieceProcessor(model_proto=piece_model)
@@ -59,25 +70,38 @@ class TokenPair:
         self._byte_lengths = np.array([*map(len, self._byte_tokens)])
         self._piece_lengths = np.array([*map(len, self._piece_tokens)])
 
-    def groups(self, text: str) -> tuple[np.ndarray, ...] | None:
-        """Both id lists of a text with a space before it, and how many ids of each the groups hold.
-
-        None if the text is empty or one of the tokenizers does not give its bytes back.
-        """
-        spaced = " " + text
-        first = self._bytes.encode(spaced, add_special_tokens=False).ids
-        second = self._pieces.encode(text, num_threads=1)
-        content = spaced.encode("utf-8")
-        lists, cuts = [], []
-        for ids, tokens, lengths in ((first, self._byte_tokens, self._byte_lengths),
-                                     (second, self._piece_tokens, self._piece_lengths)):
-            if not text or b"".join(map(tokens.__getitem__, ids)) != content:
+    def _groups(self, part: str) -> tuple[bytes, ...] | None:
+        """The groups of a text with a space before it, or None if a tokenizer does not give it back."""
+        spaced = " " + part
+        content, lists, places = spaced.encode("utf-8"), [], []
+        for ids, tokens, lengths in (
+                (self._bytes.encode_ordinary(spaced), self._byte_tokens, self._byte_lengths),
+                (self._pieces.encode(part, num_threads=1), self._piece_tokens, self._piece_lengths)):
+            if b"".join(map(tokens.__getitem__, ids)) != content:
                 return None
             lists.append(np.array(ids, "<u4"))
-            cuts.append(dict(zip(np.cumsum(lengths[lists[-1]]).tolist(), range(1, len(ids) + 1))))
-        shared = sorted(cuts[0].keys() & cuts[1].keys())
-        sizes = [np.diff(np.fromiter(map(places.__getitem__, shared), "<u4"), prepend=np.uint32(0)) for places in cuts]
-        return *lists, *sizes
+            places.append(dict(zip(np.cumsum(lengths[lists[-1]]).tolist(), range(1, len(ids) + 1))))
+        shared = sorted(places[0].keys() & places[1].keys())
+        for place in places:
+            ends = np.fromiter(map(place.__getitem__, shared), "<u4", len(shared))
+            lists.append(np.diff(ends, prepend=np.uint32(0)))
+        return tuple(part.tobytes() for part in lists)
+
+    def groups(self, text: str) -> tuple[bytes, ...]:
+        """Both id lists of a text with a space before it, and how many ids of each its groups hold.
+
+        All are packed, and empty if the text is or if a tokenizer does not give its bytes back. Both
+        tokenizers cut before a single space between words, so long texts are aligned part by part.
+        """
+        found, at = [], 0
+        while at < len(text):
+            space = SINGLE_SPACE.search(text, at + PART_CHARS)
+            groups = self._groups(text[at:space.start() if space else len(text)])
+            if groups is None:
+                return NO_TOKENS
+            found.append(groups)
+            at = space.end() if space else len(text)
+        return tuple(map(b"".join, zip(*found))) if found else NO_TOKENS
 
 
 @lru_cache(maxsize=2)
@@ -116,9 +140,6 @@ def distinct_links(*groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return pairs, counts
 
 
-GROUPS = ["first_ids", "second_ids", "first_sizes", "second_sizes"]
-
-
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
     """``row``, ``doc_id``, and both id lists with the number of ids in each group, stored once.
@@ -141,8 +162,7 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_co
         for batch in batches:
             rows, first, held = [], 0, 0
             for at, text in enumerate(batch.column(1), 1):
-                groups = tokenizers.groups(text.as_py() or "")
-                rows.append([part.tobytes() for part in groups] if groups else [b""] * len(GROUPS))
+                rows.append(tokenizers.groups(text.as_py() or ""))
                 held += sum(map(len, rows[-1]))
                 if held >= BATCH_BYTES or at == len(batch):
                     yield pa.RecordBatch.from_arrays(
