@@ -144,7 +144,7 @@ def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
 def alignment_digest(docs: DataFrame, byte_tokenizer: str, piece_vocabulary: bytes) -> DataFrame:
     """Documents' links between the tokens of two tokenizers as counts, with a digest of the groups."""
     tokens = token_alignment.align_tokens(docs, byte_tokenizer, piece_vocabulary)
-    groups = token_alignment.spell_groups(tokens).select(
+    groups = token_alignment.spell_groups(tokens, byte_tokenizer, piece_vocabulary).select(
         "row", "doc_id", F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256"))
     return token_alignment.score_links(tokens).join(groups, "row").select(
         "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

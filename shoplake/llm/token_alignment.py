@@ -33,15 +33,16 @@ FREQUENT_SHARE = 1 / (1 << 18)
 PAIR_BITS = 32
 # Links looked at at once, and those gathered before their pairs are counted.
 SLICE_LINKS = 1 << 18
+# Groups of a document looked at at once.
+SLICE_GROUPS = 1 << 15
 # Result bytes gathered before a batch goes back to Spark.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 # Where both tokenizers always cut.
 SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 # Characters of a long text aligned at once, up to the next such place.
-PART_CHARS = 1 << 16
-# Packed lists of a text: both tokenizers' ids, and how many of each the groups hold.
-GROUPS = ["first_ids", "second_ids", "first_sizes", "second_sizes"]
-NO_TOKENS = (b"", b"", b"", b"")
+PART_CHARS = 1 << 14
+# Packed lists of a text: both tokenizers' ids, and a bit for each id that tells whether it ends its group.
+GROUPS = ["first_ids", "second_ids", "first_ends", "second_ends"]
 
 
 class TokenPair:
@@ -69,28 +70,27 @@ class TokenPair:
             for i, piece in enumerate(map(self._pieces.id_to_piece, range(len(self._pieces))))]
         self._byte_lengths = np.array([*map(len, self._byte_tokens)])
         self._piece_lengths = np.array([*map(len, self._piece_tokens)])
+        self._written: list[str] | None = None
 
-    def _groups(self, part: str) -> tuple[bytes, ...] | None:
-        """The groups of a text with a space before it, or None if a tokenizer does not give it back."""
+    def _groups(self, part: str) -> tuple[np.ndarray, ...] | None:
+        """Both id lists of a text with a space before it, and which ids end a group; None if not given back."""
         spaced = " " + part
-        content, lists, places = spaced.encode("utf-8"), [], []
-        for ids, tokens, lengths in (
-                (self._bytes.encode_ordinary(spaced), self._byte_tokens, self._byte_lengths),
-                (self._pieces.encode(part, num_threads=1), self._piece_tokens, self._piece_lengths)):
-            if b"".join(map(tokens.__getitem__, ids)) != content:
-                return None
-            lists.append(np.array(ids, "<u4"))
-            places.append(dict(zip(np.cumsum(lengths[lists[-1]]).tolist(), range(1, len(ids) + 1))))
+        first, second = self._bytes.encode_ordinary(spaced), self._pieces.encode(part, num_threads=1)
+        if b"".join(map(self._piece_tokens.__getitem__, second)) != spaced.encode("utf-8"):
+            return None  # byte-level tokens always spell the text
+        lists = np.array(first, "<u4"), np.array(second, "<u4")
+        places = [dict(zip(np.cumsum(lengths[ids]).tolist(), range(len(ids))))
+                  for ids, lengths in zip(lists, (self._byte_lengths, self._piece_lengths))]
         shared = sorted(places[0].keys() & places[1].keys())
-        for place in places:
-            ends = np.fromiter(map(place.__getitem__, shared), "<u4", len(shared))
-            lists.append(np.diff(ends, prepend=np.uint32(0)))
-        return tuple(part.tobytes() for part in lists)
+        last = [np.zeros(len(ids), bool) for ids in lists]
+        for ends, place in zip(last, places):
+            ends[np.fromiter(map(place.__getitem__, shared), np.int64, len(shared))] = True
+        return *lists, *last
 
-    def groups(self, text: str) -> tuple[bytes, ...]:
-        """Both id lists of a text with a space before it, and how many ids of each its groups hold.
+    def groups(self, text: str) -> list[bytes]:
+        """Both id lists of a text with a space before it, and a bit for each id: whether it ends its group.
 
-        All are packed, and empty if the text is or if a tokenizer does not give its bytes back. Both
+        All are packed, and empty if the text is or if the pieces do not give its bytes back. Both
         tokenizers cut before a single space between words, so long texts are aligned part by part.
         """
         found, at = [], 0
@@ -98,10 +98,30 @@ class TokenPair:
             space = SINGLE_SPACE.search(text, at + PART_CHARS)
             groups = self._groups(text[at:space.start() if space else len(text)])
             if groups is None:
-                return NO_TOKENS
+                return [b""] * len(GROUPS)
             found.append(groups)
             at = space.end() if space else len(text)
-        return tuple(map(b"".join, zip(*found))) if found else NO_TOKENS
+        if not found:
+            return [b""] * len(GROUPS)
+        first, second, *last = map(np.concatenate, zip(*found))
+        return [first.tobytes(), second.tobytes(), *[np.packbits(ends).tobytes() for ends in last]]
+
+    def spell(self, *groups: np.ndarray) -> str:
+        """The groups in order as ``a1,a2|b1;a3|b2,b3``: ids of both sides in decimal."""
+        if self._written is None:  # every id before each of the marks that can follow it
+            self._written = [f"{i}{mark}" for tokens, marks in ((self._byte_tokens, ",|"), (self._piece_tokens, ",;"))
+                             for i in range(len(tokens)) for mark in marks]
+        texts = []
+        for first, second, *sizes in slices(*groups):
+            ends = [np.cumsum(size) for size in sizes]
+            order = np.empty(len(first) + len(second), np.int64)
+            for ids, size, end, before, base in ((first, sizes[0], ends[0], ends[1] - sizes[1], 0),
+                                                 (second, sizes[1], ends[1], ends[0], 2 * len(self._byte_tokens))):
+                written = base + 2 * ids.astype(np.int64)
+                written[end - 1] += 1
+                order[np.arange(len(ids)) + np.repeat(before, size)] = written
+            texts.append("".join(map(self._written.__getitem__, order.tolist())))
+        return "".join(texts)[:-1]
 
 
 @lru_cache(maxsize=2)
@@ -110,15 +130,22 @@ def token_pair(byte_tokenizer: str, piece_model: bytes) -> TokenPair:
     return TokenPair(byte_tokenizer, piece_model)
 
 
-def linked(first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray,
-           second_sizes: np.ndarray) -> Iterator[np.ndarray]:
-    """The id pairs of all links, slice by slice: every id of a group with every one of its partners."""
-    sizes = first_sizes.astype(np.int64), second_sizes.astype(np.int64)
-    starts = [np.cumsum(size) - size for size in sizes]
+def slices(first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray,
+           second_sizes: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """The groups of a document in order, a bounded number at once, with their ids."""
+    at = [0, 0]
+    for low in range(0, len(first_sizes), SLICE_GROUPS):
+        sizes = [part[low:low + SLICE_GROUPS] for part in (first_sizes, second_sizes)]
+        ends = [begin + int(size.sum()) for begin, size in zip(at, sizes)]
+        yield first[at[0]:ends[0]], second[at[1]:ends[1]], *sizes
+        at = ends
+
+
+def linked(first: np.ndarray, second: np.ndarray, *sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """The id pairs of all links in a slice of groups: every id of a group with every one of its partners."""
     # One entry for each id of the first list: its group's partners start there and are so many.
-    partners, begin = np.repeat(sizes[1], sizes[0]), np.repeat(starts[1], sizes[0])
-    done = np.cumsum(partners)
-    at = 0
+    partners, begin = np.repeat(sizes[1], sizes[0]), np.repeat(np.cumsum(sizes[1]) - sizes[1], sizes[0])
+    done, at = np.cumsum(partners), 0
     while at < len(first):
         stop = max(at + 1, int(np.searchsorted(done, done[at] - partners[at] + SLICE_LINKS, "right")))
         count = partners[at:stop]
@@ -131,7 +158,7 @@ def linked(first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray,
 def distinct_links(*groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The different id pairs linked in a document and how often each is."""
     pairs, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-    for part in linked(*groups):
+    for part in (links for some in slices(*groups) for links in linked(*some)):
         new, n = np.unique(part, return_counts=True)
         if len(pairs):
             new, place = np.unique(np.concatenate([pairs, new]), return_inverse=True)
@@ -142,11 +169,11 @@ def distinct_links(*groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``row``, ``doc_id``, and both id lists with the number of ids in each group, stored once.
+    """``row``, ``doc_id``, and both id lists with the ends of their groups, stored once.
 
-    ``row`` numbers the rows. Lists are packed little-endian unsigned 32-bit integers: ``first_ids``
-    of a space and the text, ``second_ids`` of the text (the vocabulary adds the space), and
-    ``first_sizes`` and ``second_sizes`` of the groups in order.
+    ``row`` numbers the rows. Ids are packed little-endian unsigned 32-bit integers: ``first_ids`` of a
+    space and the text, ``second_ids`` of the text (the vocabulary adds the space). ``first_ends`` and
+    ``second_ends`` have a bit for each id, set where it ends its group (see :func:`groups_of`).
 
     A NULL or empty text has no ids, nor does one whose bytes a tokenizer does not give back, such as
     with characters that it normalises. Repeated rows give a row each, a NULL id stays NULL, other
@@ -172,12 +199,19 @@ def align_tokens(docs: DataFrame, byte_tokenizer: str, piece_model: bytes, id_co
 
     path = scratch_path(spark, "aligned-tokens")
     made = docs.mapInArrow(align, schema).withColumn("row", F.monotonically_increasing_id())
-    made.write.option("compression", "zstd").parquet(path)  # ids and sizes have many zero bytes
+    made.write.option("compression", "zstd").parquet(path)  # ids have many zero bytes
     return spark.read.schema(made.schema).parquet(path)
 
 
+def groups_of(first: bytes, second: bytes, *last: bytes) -> list[np.ndarray]:
+    """Both id lists and how many ids of each the groups hold, from their packed form."""
+    ids = [np.frombuffer(part, "<u4") for part in (first, second)]
+    ends = [np.flatnonzero(np.unpackbits(np.frombuffer(part, np.uint8), count=len(own))) for part, own in zip(last, ids)]
+    return [*ids, *[np.diff(end, prepend=-1) for end in ends]]
+
+
 def unpacked(batch: pa.RecordBatch, row: int) -> list[np.ndarray]:
-    return [np.frombuffer(batch.column(name)[row].as_buffer(), "<u4") for name in GROUPS]
+    return groups_of(*[batch.column(name)[row].as_buffer() for name in GROUPS])
 
 
 def count_pairs(tokens: DataFrame) -> DataFrame:
@@ -267,24 +301,17 @@ def score_links(tokens: DataFrame) -> DataFrame:
         (F.col("count_sum") + F.coalesce("rare_sum", F.lit(0))).alias("count_sum"))
 
 
-def groups_text(first: np.ndarray, second: np.ndarray, first_sizes: np.ndarray, second_sizes: np.ndarray) -> str:
-    """The groups in order as ``a1,a2|b1;a3|b2,b3``: ids of both sides in decimal."""
-    a, b = iter(map(str, first.tolist())), iter(map(str, second.tolist()))
-    return ";".join([
-        f"{next(a)}|{next(b)}" if m == n == 1
-        else ",".join([next(a) for _ in range(m)]) + "|" + ",".join([next(b) for _ in range(n)])
-        for m, n in zip(first_sizes.tolist(), second_sizes.tolist())])
-
-
-def spell_groups(tokens: DataFrame) -> DataFrame:
-    """``row``, ``doc_id`` and ``groups`` (see :func:`groups_text`; empty without tokens) of aligned documents."""
+def spell_groups(tokens: DataFrame, byte_tokenizer: str, piece_model: bytes) -> DataFrame:
+    """``row``, ``doc_id`` and ``groups`` (see :meth:`TokenPair.spell`; empty without tokens) of aligned documents."""
+    shared = tokens.sparkSession.sparkContext.broadcast((byte_tokenizer, piece_model))
     schema = tokens.select("row", "doc_id", F.lit("").alias("groups")).schema
 
     def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        spell = token_pair(*shared.value).spell
         for batch in batches:
             texts, first, held = [], 0, 0
             for row in range(len(batch)):
-                texts.append(groups_text(*unpacked(batch, row)))
+                texts.append(spell(*unpacked(batch, row)))
                 held += len(texts[-1])
                 if held >= BATCH_BYTES or row + 1 == len(batch):
                     yield pa.RecordBatch.from_arrays(

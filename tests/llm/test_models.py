@@ -182,9 +182,13 @@ def test_alignment_of_no_rows(spark):
 
 
 def test_links_in_slices(monkeypatch):
-    """Slices of any size give the same links, a group larger than a slice included."""
+    """Parts and slices of any size give the same groups and links, a group larger than a slice included."""
     pair = token_alignment.token_pair(tokenizer_json("byte_bpe_50k.json"), piece_model())
-    groups = [np.frombuffer(part, "<u4") for part in pair.groups("½ qzxw " * 50)]
-    whole = token_alignment.distinct_links(*groups)
+    packed = pair.groups("½ qzxw " * 50)
+    groups = token_alignment.groups_of(*packed)
+    links, text = token_alignment.distinct_links(*groups), pair.spell(*groups)
     monkeypatch.setattr(token_alignment, "SLICE_LINKS", 3)
-    assert all(np.array_equal(a, b) for a, b in zip(token_alignment.distinct_links(*groups), whole))
+    monkeypatch.setattr(token_alignment, "SLICE_GROUPS", 7)
+    monkeypatch.setattr(token_alignment, "PART_CHARS", 20)
+    assert pair.groups("½ qzxw " * 50) == packed and pair.spell(*groups) == text
+    assert all(np.array_equal(a, b) for a, b in zip(token_alignment.distinct_links(*groups), links))
