@@ -45,8 +45,15 @@ def _parser() -> argparse.ArgumentParser:
     job("basket-rules", "landing", "out", help="association rules between products bought together")
     job("order-kpis", "topic", "minutes", "countries", "checkpoints",
         help="per-minute and per-country order KPIs from a topic copy")
-    job("live-order-kpis", "servers", "topic", "minutes", "countries", "checkpoints",
-        help="the same from a live Kafka topic, until stopped")
+    live = job("live-order-kpis", "servers", "topic", "minutes", "countries", "checkpoints",
+               help="the same from a live Kafka topic, until stopped")
+    live.add_argument("--starting-offsets", default="earliest", help="where a new checkpoint starts: earliest, latest or JSON")
+    live.add_argument("--max-offsets", type=int, help="most messages of one batch; a backlog is worked off in such steps")
+    job("order-redeliveries", "topic", "countries", "once", "checkpoints", "out",
+        help="orders and revenue per country with and without redeliveries, from a topic copy")
+    job("session-windows", "landing", "snapshot", "out", "checkpoint", help="visits cut at half an hour without an event")
+    job("forecast-dataset", "tables", "out", help="features known at each session's end and purchases in the next day")
+    job("drift-report", "dataset", "out", help="how the forecast dataset's features drift by week, as a CSV report")
     job("stream-clean", "landing", "out", "checkpoint", help="streaming cleaning of landed events")
     job("channel-counts", "landing", "out", "checkpoint", help="watermarked channel counts per ten minutes")
     return p
@@ -102,8 +109,23 @@ def main(argv: list[str] | None = None, spark=None) -> int:
         orders.run_order_kpis(spark, order_source.topic_copy_stream(spark, a["topic"]), a["minutes"],
                               a["countries"], a["checkpoints"])
     elif args.job == "live-order-kpis":
-        orders.run_order_kpis(spark, order_source.subscribe(spark, a["servers"], a["topic"]), a["minutes"],
-                              a["countries"], a["checkpoints"], available_now=False)
+        orders.run_order_kpis(spark, order_source.subscribe(spark, a["servers"], a["topic"], a["starting_offsets"],
+                                                            a["max_offsets"]),
+                              a["minutes"], a["countries"], a["checkpoints"], available_now=False)
+    elif args.job == "order-redeliveries":
+        from shoplake.streaming.redeliveries import run_redeliveries
+        counts = run_redeliveries(order_source.topic_copy_stream(spark, a["topic"]), a["countries"], a["once"],
+                                  a["checkpoints"])
+        counts.write.mode("overwrite").parquet(a["out"])
+    elif args.job == "session-windows":
+        from shoplake.streaming.sessions import run_session_windows
+        run_session_windows(spark, a["landing"], a["snapshot"], a["out"], a["checkpoint"])
+    elif args.job == "forecast-dataset":
+        from shoplake.plans.forecast import build_forecast_dataset
+        build_forecast_dataset(spark, a["tables"], a["out"])
+    elif args.job == "drift-report":
+        from shoplake.plans.forecast import publish_drift_report
+        publish_drift_report(spark.read.parquet(a["dataset"]), a["out"])
     elif args.job == "stream-clean":
         clickstream.run_clean_stream(spark, a["landing"], a["out"], a["checkpoint"])
     elif args.job == "channel-counts":

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import cents, money_total, safe_ratio
+from shoplake.session import scratch_path
 
 PURCHASE = "purchase"
 
@@ -155,8 +156,8 @@ def country_aggregates(purchases: DataFrame, keep_in_memory: bool = True) -> Dat
     """Revenue and mean price per country from one shared purchase table.
 
     The shared table (country and price of purchases) is persisted when
-    ``keep_in_memory``, so the two aggregations read it once; the result is the
-    same either way. The two per-country results are joined null-safely, so
+    ``keep_in_memory``, so the two aggregations read it once, and released when
+    their result is stored; the result is the same either way. The two per-country results are joined null-safely, so
     the NULL country keeps its row.
     """
     shared = purchases.where(F.col("event_type") == PURCHASE).select("country", "price")
@@ -167,5 +168,13 @@ def country_aggregates(purchases: DataFrame, keep_in_memory: bool = True) -> Dat
     mean = shared.groupBy("country").agg(s, n).select(
         F.col("country").alias("_country"),
         F.when(F.col("_n") > 0, F.col("_cents").cast("double") / (F.col("_n") * 100.0)).alias("aov"))
-    return revenue.join(mean, revenue["country"].eqNullSafe(mean["_country"]), "inner") \
+    both = revenue.join(mean, revenue["country"].eqNullSafe(mean["_country"]), "inner") \
         .select("country", "revenue", "aov")
+    if not keep_in_memory:
+        return both
+    path = scratch_path(purchases.sparkSession, "country-aggregates")
+    try:
+        both.write.parquet(path)
+    finally:
+        shared.unpersist()
+    return purchases.sparkSession.read.schema(both.schema).parquet(path)

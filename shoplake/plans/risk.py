@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplake.models import fraud
 from shoplake.operators import recent, risk
+from shoplake.session import scratch_path
 from shoplake.sources import tables
+from shoplake.sources.files import write_parquet
 
 SCORED_COLUMNS = ("txn_id", "customer_id", "amount", "is_international", "merchant_category",
                   "label_is_fraud", "risk_score", "alert")
@@ -33,6 +40,46 @@ def fraud_customer_velocity(spark: SparkSession, root: str) -> DataFrame:
                                                  "is_burst", "risk_score", "alert")
 
 
+def fraud_inputs(spark: SparkSession, root: str) -> DataFrame:
+    """Every row of ``card_txns`` with its customer's count and amount over the hour before it."""
+    velocity = fraud_customer_velocity(spark, root).select("customer_id", "txn_id", "txns_1h", "amount_1h")
+    return tables.card_txns(spark, root).join(velocity, ["customer_id", "txn_id"], "left")
+
+
+@dataclass
+class FraudScores:
+    scored: DataFrame
+    holdout_auc: float | None
+
+
+def run_fraud_model(txns: DataFrame, model_path: str, scored_path: str) -> FraudScores:
+    """Whole model job: learn from reviewed transactions, save the model and store a probability for all.
+
+    The area under the ROC curve is measured on a fifth of the reviewed transactions, chosen by a hash
+    of their ids, with a model that learned from the others.
+    """
+    spark = txns.sparkSession
+    fifth = F.pmod(F.xxhash64("customer_id", "txn_id"), F.lit(5)) == 0
+    held_out = fraud.score(fraud.train(txns.where(~fifth)), txns.where(fifth))
+    scored_fifth = held_out.where(F.col(fraud.LABEL).isin(0, 1) & F.col("fraud_probability").isNotNull())
+    classes = scored_fifth.select(fraud.LABEL).distinct().count()
+    auc = BinaryClassificationEvaluator(rawPredictionCol="fraud_probability", labelCol=fraud.LABEL).evaluate(
+        scored_fifth.withColumn(fraud.LABEL, F.col(fraud.LABEL).cast("double"))) if classes == 2 else None
+    model = fraud.train(txns)
+    if model is not None:
+        model.write().overwrite().save(model_path)
+    write_parquet(fraud.score(model, txns), scored_path)
+    return FraudScores(spark.read.parquet(scored_path), auc)
+
+
+def score_fraud_model(spark: SparkSession, root: str) -> DataFrame:
+    """A fraud probability for every card transaction, from a newly trained model."""
+    inputs = scratch_path(spark, "fraud-inputs")
+    fraud_inputs(spark, root).write.parquet(inputs)
+    result = run_fraud_model(spark.read.parquet(inputs), scratch_path(spark, "fraud-model"), scratch_path(spark, "fraud-scores"))
+    return result.scored.select("txn_id", "customer_id", "label_is_fraud", "fraud_probability")
+
+
 def flag_sensor_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Every air reading with its anomaly flag."""
     return risk.flag_anomalies(tables.air_readings(spark, root)).select(

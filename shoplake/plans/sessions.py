@@ -104,7 +104,8 @@ def train_purchase_model(spark: SparkSession, dataset_path: str, model_path: str
     model = purchase.train(sessions)
     purchase.save(model, model_path)
     write_parquet(purchase.score(model, sessions, keep=GROUP_KEYS + (purchase.LABEL,)), scored_path)
-    return TrainingResult(model, spark.read.parquet(scored_path), purchase.training_auc(model, sessions))
+    scored = spark.read.parquet(scored_path)
+    return TrainingResult(model, scored, purchase.scored_auc(scored))
 
 
 def _trained_from_tables(spark: SparkSession, root: str) -> TrainingResult:

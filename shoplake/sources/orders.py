@@ -8,6 +8,8 @@ a topic) decodes the same way.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -80,9 +82,11 @@ def _typed(field: str, data_type: T.DataType) -> Column:
                   F.try_variant_get(field, "$", data_type.simpleString()))
 
 
-def decode_orders(messages: DataFrame) -> DataFrame:
+def decode_orders(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Bytes to text to JSON fields, one row per message, with ``event_ts`` parsed.
 
+    ``keep`` names columns of the messages to keep as they are.
+
     A field that is absent, null or of another JSON type is NULL while the
     other fields still parse; a NULL, truncated or non-JSON value gives all
     fields NULL. ``event_ts`` reads ``event_time`` in the T layout only.
@@ -90,18 +94,18 @@ def decode_orders(messages: DataFrame) -> DataFrame:
     parsed = messages.select(
         "topic", F.col("partition").alias("kafka_partition"), F.col("offset").alias("kafka_offset"),
         F.col("timestamp").alias("kafka_ts"),
-        F.from_json(F.col("value").cast("string"), ", ".join(f"{f.name} variant" for f in ORDER_SCHEMA)).alias("_o"))
+        F.from_json(F.col("value").cast("string"), ", ".join(f"{f.name} variant" for f in ORDER_SCHEMA)).alias("_o"), *keep)
     typed = [_typed(f"_o.{field.name}", field.dataType).alias(field.name) for field in ORDER_SCHEMA]
     parsed = parsed.withColumn("_o", F.struct(*typed))
     return parsed.select(
         "topic", "kafka_partition", "kafka_offset", "kafka_ts",
         *[F.col(f"_o.{f.name}").alias(f.name) for f in ORDER_SCHEMA.fields],
-        parse_timestamp(F.col("_o.event_time"), T_LAYOUT).alias("event_ts"))
+        parse_timestamp(F.col("_o.event_time"), T_LAYOUT).alias("event_ts"), *keep)
 
 
-def order_rows(decoded: DataFrame) -> DataFrame:
-    """Orders with a time, a country and a revenue (price x quantity)."""
+def order_rows(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Orders with a time, a country and a revenue (price x quantity), and the columns to ``keep``."""
     withrev = decoded.withColumn("revenue", F.col("price") * F.col("quantity"))
     return withrev.where(F.col("event_ts").isNotNull() & F.col("country").isNotNull()
                          & F.col("revenue").isNotNull()) \
-        .select("order_id", "product_id", "country", "price", "quantity", "event_ts", "revenue")
+        .select("order_id", "product_id", "country", "price", "quantity", "event_ts", "revenue", *keep)

@@ -8,7 +8,6 @@ country; both emit their complete result after each micro-batch.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,12 +44,22 @@ def revenue_by_country(orders: DataFrame) -> DataFrame:
 KEPT_VERSIONS = 2
 
 
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """The versions of the snapshot at ``path``, complete or not."""
+    files, root = file_system(spark, path)
+    return [status.getPath().toString() for status in files.listStatus(root)] if files.exists(root) else []
+
+
 def _replace_snapshot(path: str, shown_rows: int = 0):
-    """A batch handler that writes each complete result as a new version of the snapshot at ``path``."""
+    """A batch handler that writes each complete result as a new version of the snapshot at ``path``.
+
+    Versions are numbered on from the highest one there, also after a restart on another machine.
+    """
     made: list[str] = []
 
     def write(batch: DataFrame, _batch_id: int) -> None:
-        version = f"{path.rstrip('/')}/version-{time.time_ns():020d}"
+        newest = max([made[-1]] if made else _versions(batch.sparkSession, path), default="-0")
+        version = f"{path.rstrip('/')}/version-{int(newest.rpartition('-')[2]) + 1:020d}"
         batch.persist()
         try:
             if shown_rows:
@@ -70,9 +79,8 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     Spark marks a table complete when all its files are in place, so a version that is being
     written, or was cut short, is never read.
     """
-    files, root = file_system(spark, path)
-    versions = [status.getPath() for status in files.listStatus(root)]
-    complete = [str(v) for v in versions if files.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
+    files, _ = file_system(spark, path)
+    complete = [v for v in _versions(spark, path) if files.exists(spark._jvm.org.apache.hadoop.fs.Path(v, "_SUCCESS"))]
     return spark.read.parquet(max(complete))
 
 

@@ -73,7 +73,7 @@ def test_model_probabilities_and_reload(spark, dataset, tmp_dir):
     label_mean = rows.agg(F.avg("label_purchase_24h")).first()[0]
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     assert abs(stats[2] - label_mean) < 0.02
-    assert purchase.training_auc(model, rows) >= 0.8
+    assert purchase.scored_auc(purchase.score(model, rows, keep=(purchase.LABEL,))) >= 0.8
     both = sessions.save_and_reload(model, rows, f"{tmp_dir}/model")
     assert both.where("p1_saved <> p1_loaded").count() == 0
     assert sessions.save_and_reload(model, rows, f"{tmp_dir}/model").count() == rows.count()

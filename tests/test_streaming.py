@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shoplake.sources import orders as order_source
 from shoplake.streaming import clickstream, orders
+from shoplake.streaming.redeliveries import orders_once, run_redeliveries
+from shoplake.streaming.sessions import run_session_windows
 
 
 def _land(root: str, name: str, rows: list[dict], order: int) -> None:
@@ -141,3 +143,77 @@ def test_row_behind_watermark_in_open_window_counts(spark, tmp_dir):
         _land(land, f"f{i}.json", [_event(t) for t in times], i)
     out = clickstream.run_channel_counts(spark, land, os.path.join(tmp_dir, "o"), os.path.join(tmp_dir, "c"))
     assert {str(r.window_start)[11:16]: r.events for r in out.collect()} == {"10:00": 1, "10:20": 2, "10:30": 1}
+
+
+def _visits(frame) -> dict:
+    return {(r.user_id, str(r.session_start)[11:]): (str(r.session_end)[11:], r.events, r.supplied_sessions, r.same_as_supplied)
+            for r in frame.collect()}
+
+
+def test_sessions_do_not_depend_on_arrival(spark, tmp_dir):
+    # Made-up visits: u pauses exactly 30 minutes, then one second longer; v's two visits carry one session id.
+    events = [_event(t) | {"session_id": s} for t, s in [("10:00:00", "a"), ("10:30:00", "a"), ("11:00:01", "b"), ("11:05:00", None)]]
+    events += [_event(t) | {"user_id": "v", "session_id": "c"} for t in ("08:00:00", "09:00:00")]
+    events += [_event("12:00:00") | {"user_id": "w", "session_id": s} for s in "de"]
+    events += [_event("07:00:00") | {"user_id": "x", "session_id": "f"}] * 2
+    wanted = {("u", "10:00:00"): ("10:30:00", 2, 1, True), ("u", "11:00:01"): ("11:05:00", 2, 1, False),
+              ("v", "08:00:00"): ("08:00:00", 1, 1, False), ("v", "09:00:00"): ("09:00:00", 1, 1, False),
+              ("w", "12:00:00"): ("12:00:00", 2, 2, False), ("x", "07:00:00"): ("07:00:00", 2, 1, True)}
+    for turn, order in enumerate((events, events[::-1], events[1::2] + events[::2])):
+        land, snap, out, ck = (os.path.join(tmp_dir, f"{n}{turn}") for n in ("land", "snap", "out", "ck"))
+        half = len(order) // 2
+        _land(land, "a.json", order[:half], 1)
+        run_session_windows(spark, land, snap, out, ck, state_partitions=2)
+        _land(land, "b.json", order[half:-1], 2)
+        _land(land, "c.json", order[-1:], 3)
+        assert _visits(run_session_windows(spark, land, snap, out, ck, files_per_batch=1)) == wanted
+        assert _visits(run_session_windows(spark, land, snap, out, ck)) == wanted
+
+
+def test_late_row_merges_two_sessions(spark, tmp_dir):
+    land, snap, out, ck = (os.path.join(tmp_dir, n) for n in ("land", "snap", "out", "ck"))
+    _land(land, "a.json", [_event("10:00:00"), _event("10:50:00")], 1)
+    assert len(_visits(run_session_windows(spark, land, snap, out, ck))) == 2
+    _land(land, "b.json", [_event("10:25:00")], 2)
+    assert _visits(run_session_windows(spark, land, snap, out, ck)) == {("u", "10:00:00"): ("10:50:00", 3, 1, True)}
+
+
+def test_redeliveries_count_once(spark, tmp_dir):
+    topic, snap, once, ck = (os.path.join(tmp_dir, n) for n in ("topic", "snap", "once", "ck"))
+
+    def counts() -> dict:
+        found = run_redeliveries(order_source.topic_copy_stream(spark, topic + "/*"), snap, once, ck, state_partitions=2)
+        return {r.country: (r.deliveries, r.revenue_delivered, r.orders, r.revenue_once) for r in found.collect()}
+
+    # Made-up messages: a comes three times, also after a restart; b again with another payload; c without an id, twice.
+    a, c = _order("a", "10:00:00"), _order("c", "09:00:00", country="CA").replace('"c"', "null")
+    _topic_files(spark, topic, [(a, 0, 0, "2026-03-01 10:00:06"), (_order("b", "10:00:00"), 0, 1, "2026-03-01 10:00:07"),
+                                (a, 1, 0, "2026-03-01 10:01:00"), (c, 0, 2, "2026-03-01 10:01:01")], 1)
+    assert counts() == {"US": (3, 60.0, 2, 40.0), "CA": (1, 20.0, 1, 20.0)}
+    _topic_files(spark, topic, [(a, 0, 3, "2026-03-01 10:10:05"), (_order("b", "10:00:00", qty=3), 0, 4, "2026-03-01 10:02:07"),
+                                (c, 0, 5, "2026-03-01 10:11:00")], 2)
+    assert counts() == {"US": (5, 110.0, 3, 70.0), "CA": (2, 40.0, 1, 20.0)}
+    assert counts() == {"US": (5, 110.0, 3, 70.0), "CA": (2, 40.0, 1, 20.0)}
+
+
+def test_payloads_are_forgotten(spark, tmp_dir):
+    """State shrinks once the watermark has passed an order."""
+    topic, once, ck = (os.path.join(tmp_dir, n) for n in ("topic", "once", "ck"))
+    for hour in range(3):  # made-up orders, an hour apart
+        _topic_files(spark, topic, [(_order(f"o{hour}{i}", "10:00:00"), 0, hour * 10 + i, f"2026-03-01 1{hour}:00:0{i}")
+                                    for i in range(9)], hour)
+        stream = orders_once(order_source.topic_copy_stream(spark, topic + "/*"))
+        query = clickstream.start_append(stream, once, ck, state_partitions=2)
+        query.awaitTermination()
+        held = [p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"]]
+        assert held[-1] <= 9
+    assert spark.read.parquet(once).count() == 27
+
+
+def test_versions_go_on_from_the_highest(spark, tmp_dir):
+    """A clock that is behind, or a new checkpoint, never hides the newest totals."""
+    topic, snap = os.path.join(tmp_dir, "topic"), os.path.join(tmp_dir, "snap")
+    spark.range(1).write.parquet(f"{snap}/version-{9 * 10 ** 18:020d}")
+    _topic_files(spark, topic, [(_order("a", "10:00:05"), 0, 0, "2026-03-01 10:00:06")], 1)
+    totals = orders.revenue_by_country(orders.ingest_orders(order_source.topic_copy_stream(spark, topic + "/*")))
+    assert orders.run_snapshot(totals, snap, os.path.join(tmp_dir, "ck")).first().orders_total == 1
