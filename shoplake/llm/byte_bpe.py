@@ -60,6 +60,7 @@ class ByteBPE:
         for token in vocabulary:
             self._longest.add_word(token, token)
         self._longest.make_automaton()
+        self._reach = max(map(len, vocabulary))
         self._prefixes: dict[str, str] = {}
 
         table = {i: token.encode("latin-1") for token, i in vocabulary.items()}
@@ -106,12 +107,12 @@ class ByteBPE:
 
     def tokens(self, piece: str) -> list[str]:
         """The tokens of one piece, given as a byte string."""
-        longest, may_follow = self._longest.iter_long, self.may_follow
+        longest, reach, may_follow = self._longest.iter_long, self._reach, self.may_follow
         path, before, at, size = [], "", 0, len(piece)
         retry: str | None = None  # the next choice after a step back
         blocked = bytearray(size + 1)
         while at < size:
-            token = next(longest(piece, at))[1] if retry is None else retry
+            token = next(longest(piece[at:at + reach]))[1] if retry is None else retry
             while token and (blocked[at + len(token)] or not may_follow(before, token)):
                 token = self.shorter(token)
             if token:

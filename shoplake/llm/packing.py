@@ -2,8 +2,9 @@
 
 A document's tokens are cut into pieces whose lengths are powers of two: as many of the full
 sequence length as fit, then the binary digits of the rest, longest first. Each piece is a
-sequence of its own, so no sequence crosses documents and none needs padding. Training takes each
-batch from one bucket of equal lengths (:func:`write_buckets`).
+sequence of its own, so no sequence crosses documents and none needs padding. Each task puts its
+sequences of one length together, and training takes each batch from one bucket of equal lengths
+(:func:`write_buckets`).
 """
 
 from __future__ import annotations
@@ -36,7 +37,8 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     ``start`` counts the document's tokens before the piece, ``doc_tokens`` all its tokens with
     the end mark ``end_id``, and ``ids`` holds the tokens as little-endian unsigned 32-bit
     integers. ``sequence_id`` is unique within the result and ``offset`` is 0, as a sequence is
-    one piece. Row-local: no shuffle, whatever the document sizes.
+    one piece. Each partition's sequences are in buckets of equal length, shortest first, and numbered
+    in that order. No shuffle, whatever the document sizes.
 
     A NULL or empty text gives one piece with the end mark alone. Repeated rows are packed once
     per row, a NULL id stays NULL, other columns are ignored, and an empty table gives no rows.
@@ -81,7 +83,7 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
             if doc_rows:
                 yield packed()
 
-    return (docs.mapInArrow(pack, schema)
+    return (docs.mapInArrow(pack, schema).sortWithinPartitions("length")
             .withColumn("sequence_id", F.monotonically_increasing_id())
             .withColumn("offset", F.lit(0).cast("long")))
 

@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 from xxhash import xxh64_intdigest
 
 from shoplake.llm.components import connected_components
@@ -40,7 +41,9 @@ def test_overfull_buckets_split():
     assert buckets(load, 100).tolist() == [1] * 8
 
 
-def test_exact_duplicates(spark):
+@pytest.mark.parametrize("key_bits", [64, 1, 0])
+def test_exact_duplicates(spark, key_bits):
+    """Also where different texts share a hash, up to all of them."""
     groups: dict = {}
     for doc_id, text in DOCS:
         groups.setdefault(re.sub(r"[\x20\x09-\x0D]", "", text or ""), []).append((-len(text or ""), doc_id is None, doc_id))
@@ -48,7 +51,7 @@ def test_exact_duplicates(spark):
     for text, rows in groups.items():
         keep = min(rows, key=lambda r: (r[0], r[1], r[2] or 0))[2]
         wanted.update((i, keep, len(rows), i == keep, sha(text)) for _, _, i in rows)
-    found = exact_duplicates(documents(spark)).collect()
+    found = exact_duplicates(documents(spark).repartition(3), key_bits=key_bits).collect()
     assert Counter((r.doc_id, r.keep_id, r.group_size, r.kept, r.digest.hex()) for r in found) == wanted
     assert exact_duplicates(documents(spark, [])).count() == 0
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from collections import Counter
 
 import numpy as np
@@ -27,6 +28,9 @@ def test_packed_pieces_hold_every_token_once(spark, tmp_dir):
     rows = packed.collect()
     assert len({r.sequence_id for r in rows}) == len(rows)
     assert all(r.length & (r.length - 1) == 0 and r.length <= 1024 and r.offset == 0 for r in rows)
+    in_order = [r.length for r in sorted(pack_documents(documents(spark).coalesce(1), spec, longest=1024).collect(),
+                                         key=lambda r: r.sequence_id)]
+    assert in_order == sorted(in_order)
     found, wanted = Counter(), Counter()
     for r in rows:
         found.update((r.doc_id, r.start + i, int(t)) for i, t in enumerate(np.frombuffer(r.ids, "<u4")))
@@ -55,6 +59,19 @@ def test_encoder_equals_the_library_on_random_texts():
     assert own.decode(half) == library.decode(np.frombuffer(half, "<u4").tolist())
 
 
+def test_unbroken_texts_take_linear_time():
+    spec = tokenizer_json("byte_bpe_50k.json")
+    library, own, draw = Tokenizer.from_str(spec), byte_bpe(spec), random.Random(2)
+    seconds = []
+    for size in (50_000, 400_000):
+        text = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=size))
+        start = time.process_time()
+        ids = own.encode(text)
+        seconds.append(time.process_time() - start)
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    assert seconds[1] < 24 * seconds[0]  # eight times the text; quadratic time would be 64 times
+
+
 def test_documents_round_trip(spark):
     spec = tokenizer_json("byte_bpe_50k.json")
     decoded = decode_documents(encode_documents(documents(spark), spec), spec).collect()
