@@ -33,7 +33,7 @@ BITMAP_BITS = 26
 WORD_BITS = 6  # 64 bits in a word of the bitmap
 HASH_BITS = 64
 # Text bytes gathered before a batch goes back to Spark.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 4 << 20
 
 
 def bare(text: str | None) -> bytes:
@@ -169,7 +169,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     bucket_of = docs.sparkSession.sparkContext.broadcast(directory(repeated, bucket_bytes))
 
     # One entry for each different text of a task: its hash, the task and the text's place there.
-    texts = keyed_texts(docs, bitmap(repeated), key_bits).withColumn("task", F.spark_partition_id())
+    texts = stored(keyed_texts(docs, bitmap(repeated), key_bits), "keyed-texts").withColumn("task", F.spark_partition_id())
     local = chained(texts.select("doc_id", "digest", "chars", "task", "key", "content").sortWithinPartitions("key"))
     rows = stored(local.withColumnRenamed("place", "entry"), "text-entries")
     entry = ["key", "task", "entry"]
