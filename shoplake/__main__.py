@@ -54,6 +54,12 @@ def _parser() -> argparse.ArgumentParser:
     job("session-windows", "landing", "snapshot", "out", "checkpoint", help="visits cut at half an hour without an event")
     job("forecast-dataset", "tables", "out", help="features known at each session's end and purchases in the next day")
     job("drift-report", "dataset", "out", help="how the forecast dataset's features drift by week, as a CSV report")
+    job("kpi-restatements", "tables", "out", help="how late events changed the published daily KPIs")
+    job("recommend", "tables", "out", help="ten new products for every visitor")
+    job("frequent-paths", "tables", "out", help="steps through the shop that one session in a hundred takes")
+    job("customer-values", "tables", "out", help="buyers scored by last purchase, purchases and spending")
+    job("attribution", "tables", "out", help="purchase revenue by the channels that brought the visitor")
+    job("card-rings", "txns", "out", help="card holders connected by the devices in column device")
     job("stream-clean", "landing", "out", "checkpoint", help="streaming cleaning of landed events")
     job("channel-counts", "landing", "out", "checkpoint", help="watermarked channel counts per ten minutes")
     return p
@@ -126,6 +132,23 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     elif args.job == "drift-report":
         from shoplake.plans.forecast import publish_drift_report
         publish_drift_report(spark.read.parquet(a["dataset"]), a["out"])
+    elif args.job == "kpi-restatements":
+        serving.kpi_restatements_from_tables(spark, a["tables"]).write.mode("overwrite").parquet(a["out"])
+    elif args.job == "recommend":
+        from shoplake.plans.recommend import publish_recommendations
+        publish_recommendations(spark, a["tables"], a["out"])
+    elif args.job == "frequent-paths":
+        from shoplake.plans.marketing import publish_frequent_paths
+        publish_frequent_paths(spark, a["tables"], a["out"])
+    elif args.job == "customer-values":
+        from shoplake.plans.marketing import customer_value_scores
+        customer_value_scores(spark, a["tables"]).write.mode("overwrite").parquet(a["out"])
+    elif args.job == "attribution":
+        from shoplake.plans.marketing import channel_attribution
+        channel_attribution(spark, a["tables"]).write.mode("overwrite").parquet(a["out"])
+    elif args.job == "card-rings":
+        from shoplake.operators.rings import card_rings
+        card_rings(spark.read.parquet(a["txns"])).write.mode("overwrite").parquet(a["out"])
     elif args.job == "stream-clean":
         clickstream.run_clean_stream(spark, a["landing"], a["out"], a["checkpoint"])
     elif args.job == "channel-counts":

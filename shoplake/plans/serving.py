@@ -7,7 +7,7 @@ twice counts twice), and aggregates per UTC day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shoplake.functions import event_date, not_bot, parse_timestamp, revenue_decimal
@@ -34,6 +34,27 @@ GROUP BY 1
 ORDER BY 1 NULLS FIRST
 """
 
+# Reference SQL for the restatement log: every figure is computed anew from the rows landed until then.
+KPI_RESTATEMENTS_SQL = """
+WITH kept AS (
+  SELECT session_id, product_id, event_type, price, qty,
+    CAST(try_strptime(event_ts, '%Y-%m-%d %H:%M:%S') AS DATE) AS event_date,
+    CAST(try_strptime(substr(source_file, instr(source_file, 'dt=') + 3, 10), '%Y-%m-%d') AS DATE) AS landed_date
+  FROM site_events WHERE event_id IS NOT NULL AND user_id IS NOT NULL AND session_id IS NOT NULL
+    AND user_agent IS NOT NULL AND NOT contains(lower(user_agent), 'bot') AND contains(source_file, 'dt=')
+), dated AS (
+  SELECT k.*, CASE WHEN event_type = 'purchase' THEN CAST(price AS DECIMAL(18,2)) * CAST(qty AS DECIMAL(10,0))
+    * greatest(1, (SELECT count(*) FROM product_catalog c WHERE c.product_id = k.product_id)) ELSE 0 END AS amount
+  FROM kept k WHERE event_date IS NOT NULL AND landed_date IS NOT NULL
+), late AS (
+  SELECT event_date, landed_date, count(*) AS late_events FROM dated WHERE landed_date > event_date GROUP BY 1, 2)
+SELECT l.event_date, l.landed_date, any_value(late_events) AS late_events,
+  count(DISTINCT session_id) FILTER (d.landed_date < l.landed_date) AS sessions_before,
+  count(DISTINCT session_id) AS sessions_after,
+  CAST(coalesce(sum(amount) FILTER (d.landed_date < l.landed_date), 0) AS DOUBLE) AS revenue_before,
+  CAST(coalesce(sum(amount), 0) AS DOUBLE) AS revenue_after
+FROM late l JOIN dated d ON d.event_date = l.event_date AND d.landed_date <= l.landed_date GROUP BY 1, 2"""
+
 # Reference SQL for the dashboard's two headline figures.
 KPI_TOTALS_SQL = f"""
 WITH daily AS ({KPI_DAILY_SQL.replace('ORDER BY 1 NULLS FIRST', '')})
@@ -56,6 +77,19 @@ def catalog_listings(catalog: DataFrame, key: str = "product_id") -> DataFrame:
     return catalog.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("listings"))
 
 
+def daily_amounts(events: DataFrame, catalog: DataFrame, *extra: str) -> DataFrame:
+    """The events that the daily KPIs count: ``session_id``, ``event_date``, purchase ``amount`` and ``extra`` columns."""
+    kept = serving_events(events).select(
+        "session_id", "product_id", "event_type", "price", "qty", *extra,
+        event_date(parse_timestamp("event_ts")).alias("event_date"),
+    )
+    enriched = kept.join(catalog_listings(catalog), "product_id", "left")
+    weight = F.coalesce(F.col("listings"), F.lit(1)).cast("decimal(10,0)")
+    amount = F.when(F.col("event_type") == "purchase", revenue_decimal("price", "qty") * weight) \
+        .otherwise(F.lit(0).cast("decimal(10,0)"))
+    return enriched.select("session_id", "event_date", amount.alias("amount"), *extra)
+
+
 def kpi_daily(events: DataFrame, catalog: DataFrame, approx_sessions: bool = False,
               lg_k: int = 14) -> DataFrame:
     """Per UTC day: distinct ``sessions`` and purchase ``revenue``, in date order.
@@ -65,23 +99,49 @@ def kpi_daily(events: DataFrame, catalog: DataFrame, approx_sessions: bool = Fal
     2**``lg_k`` registers: sketches merge on the map side, so no
     (day, session) pairs are shuffled; revenue stays exact.
     """
-    kept = serving_events(events).select(
-        "session_id", "product_id", "event_type", "price", "qty",
-        event_date(parse_timestamp("event_ts")).alias("event_date"),
-    )
-    enriched = kept.join(catalog_listings(catalog), "product_id", "left")
-    weight = F.coalesce(F.col("listings"), F.lit(1)).cast("decimal(10,0)")
-    amount = F.when(F.col("event_type") == "purchase", revenue_decimal("price", "qty") * weight) \
-        .otherwise(F.lit(0).cast("decimal(10,0)"))
+    enriched = daily_amounts(events, catalog)
     sessions = (F.hll_sketch_estimate(F.hll_sketch_agg("session_id", lg_k)) if approx_sessions
                 else F.count_distinct("session_id"))
     return (
         enriched.groupBy("event_date")
-        .agg(sessions.cast("bigint").alias("sessions"), F.sum(amount).cast("double").alias("revenue"))
+        .agg(sessions.cast("bigint").alias("sessions"), F.sum("amount").cast("double").alias("revenue"))
         .orderBy(F.col("event_date").asc_nulls_first())
     )
 
 
+def landed_date(source_file: str) -> Column:
+    """The day after the first ``dt=`` in a landing file's path; NULL if no date stands there."""
+    day = F.regexp_extract(source_file, r"^(?s:.*?)dt=(?s:(.{0,10}))", 1)
+    return F.when(day.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.to_date(parse_timestamp(day, "yyyy-MM-dd")))
+
+
+def kpi_restatements(events: DataFrame, catalog: DataFrame) -> DataFrame:
+    """How late events changed a day's published KPIs: one row per day and later day on which some of them landed.
+
+    Sessions and revenue stand as of before and after that landing day. Rows without a readable event or
+    landing date are left out. A session counts from the first landing day that has one of its rows, so
+    the figures are running sums over the few landing days of an event day, and no row is counted twice.
+    """
+    dated = (daily_amounts(events, catalog, "source_file").withColumn("landed_date", landed_date("source_file"))
+             .where("event_date is not null and landed_date is not null"))
+    per_session = dated.groupBy("event_date", "session_id", "landed_date").agg(
+        F.count("*").alias("events"), F.sum("amount").alias("amount"))
+    first_landed = F.min("landed_date").over(Window.partitionBy("event_date", "session_id"))
+    landings = (per_session.withColumn("new", (F.col("landed_date") == first_landed).cast("int"))
+                .groupBy("event_date", "landed_date")
+                .agg(F.sum("events").alias("late_events"), F.sum("new").alias("new"), F.sum("amount").alias("amount")))
+    day = Window.partitionBy("event_date").orderBy("landed_date")
+    until, earlier = (day.rowsBetween(Window.unboundedPreceding, last) for last in (Window.currentRow, -1))
+
+    def revenue(span: WindowSpec) -> Column:
+        return F.coalesce(F.sum("amount").over(span).cast("double"), F.lit(0.0))
+
+    return landings.select(
+        "event_date", "landed_date", "late_events",
+        F.coalesce(F.sum("new").over(earlier), F.lit(0)).alias("sessions_before"), F.sum("new").over(until).alias("sessions_after"),
+        revenue(earlier).alias("revenue_before"), revenue(until).alias("revenue_after")).where("landed_date > event_date")
+
+
 def kpi_totals(daily: DataFrame) -> DataFrame:
     """Sum of daily sessions and revenue; a session seen on two days counts twice."""
     return daily.agg(
@@ -101,6 +161,11 @@ def kpi_daily_approx_from_tables(spark: SparkSession, root: str) -> DataFrame:
                      approx_sessions=True)
 
 
+def kpi_restatements_from_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The restatement log over a warehouse folder's ``site_events`` and ``product_catalog``."""
+    return kpi_restatements(tables.site_events(spark, root), tables.product_catalog(spark, root))
+
+
 def kpi_totals_from_tables(spark: SparkSession, root: str) -> DataFrame:
     """Dashboard headline figures over a warehouse folder."""
     return kpi_totals(kpi_daily_from_tables(spark, root))
