@@ -27,8 +27,10 @@ PIVOTS = 1024
 # Visitors per tile, and pairs computed in full precision at once.
 TILE = 1024
 PAIRS = 1 << 17
-# Covers the rounding of single-precision products and of angles.
+# Covers the rounding of angles, and of single-precision products of short vectors.
 SLACK = 1e-5
+# The most that a single-precision product of unit vectors can be off, for each of their components.
+PRODUCT_ERROR = 2.0 ** -22
 CELL_RANGE = 1 << 20
 
 
@@ -56,10 +58,11 @@ class Rounded(NamedTuple):
 def linked(left: Rounded, right: Rounded, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of rows, one from each side, whose cosine is at least ``threshold``."""
     near = (left.whole * left.step) @ (right.whole * right.step).T
-    widest = left.error.max() + (1 + left.error.max()) * right.error.max() + SLACK
+    slack = max(SLACK, (left.units.shape[1] + 2) * PRODUCT_ERROR)
+    widest = left.error.max() + (1 + left.error.max()) * right.error.max() + slack
     i, j = np.divmod(np.flatnonzero(near >= threshold - widest), near.shape[1])
     over = near[i, j] - threshold
-    bound = left.error[i] + (1 + left.error[i]) * right.error[j] + SLACK
+    bound = left.error[i] + (1 + left.error[i]) * right.error[j] + slack
     links = over >= bound
     unsure = np.flatnonzero((over >= -bound) & ~links)
     for part in (unsure[at:at + PAIRS] for at in range(0, len(unsure), PAIRS)):
