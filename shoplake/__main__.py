@@ -57,6 +57,7 @@ def _parser() -> argparse.ArgumentParser:
     job("kpi-restatements", "tables", "out", help="how late events changed the published daily KPIs")
     job("recommend", "tables", "out", help="ten new products for every visitor")
     job("frequent-paths", "tables", "out", help="steps through the shop that one session in a hundred takes")
+    job("demand-forecast", "tables", "out", help="expected units per product and day; prints the error on the last known week")
     job("customer-values", "tables", "out", help="buyers scored by last purchase, purchases and spending")
     job("attribution", "tables", "out", help="purchase revenue by the channels that brought the visitor")
     job("card-rings", "txns", "out", help="card holders connected by the devices in column device")
@@ -140,6 +141,9 @@ def main(argv: list[str] | None = None, spark=None) -> int:
     elif args.job == "frequent-paths":
         from shoplake.plans.marketing import publish_frequent_paths
         publish_frequent_paths(spark, a["tables"], a["out"])
+    elif args.job == "demand-forecast":
+        from shoplake.plans.demand import publish_demand_forecast
+        report = vars(publish_demand_forecast(spark, a["tables"], a["out"]))
     elif args.job == "customer-values":
         from shoplake.plans.marketing import customer_value_scores
         customer_value_scores(spark, a["tables"]).write.mode("overwrite").parquet(a["out"])

@@ -57,3 +57,23 @@ def test_model_jobs_share_their_tables(spark, sf_small, tmp_dir):
     assert main(["clusters", "--dataset", dataset, "--out", groups], spark=spark) == 0
     row = spark.read.option("header", True).csv(report).first()
     assert int(row.rows) == spark.read.parquet(scored).count() == spark.read.parquet(groups).count() > 0
+
+
+@pytest.mark.parametrize("job", ["kpi-restatements", "recommend", "frequent-paths", "demand-forecast", "customer-values", "attribution"])
+def test_shop_jobs_write_their_table(spark, data_root, tmp_dir, job):
+    from shoplake.__main__ import main
+
+    out = os.path.join(tmp_dir, "out")
+    assert main([job, "--tables", os.path.join(data_root, "odd"), "--out", out], spark=spark) == 0
+    assert not spark.read.parquet(out).isEmpty()
+
+
+def test_card_rings_job(spark, tmp_dir):
+    from shoplake.__main__ import main
+
+    txns, out = (os.path.join(tmp_dir, n) for n in ("txns", "rings"))
+    # Made-up transactions of two customers on one device.
+    spark.createDataFrame([("a", "1", "d", 1), ("b", "1", "d", 0)], "customer_id string, txn_id string, device string, label_is_fraud int"
+                          ).write.parquet(txns)
+    assert main(["card-rings", "--txns", txns, "--out", out], spark=spark) == 0
+    assert {r.ring_id for r in spark.read.parquet(out).collect()} == {"a"}
