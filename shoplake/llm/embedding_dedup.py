@@ -1,12 +1,13 @@
 """Near-duplicate vectors by int8 tile products with exact error bounds.
 
-Equal vectors are first counted as one. The others are dealt to cells, each around a pivot vector.
-A vector lives in the cell of its nearest pivot and also visits every cell that may hold a vector
-close enough to it, by the triangle inequality for angles. In a cell, blocks of residents meet all
-its vectors in tiles. A tile multiplies vectors rounded to int8; each vector's rounding error is
-known, so most pairs are decided by the rounded product and its error bound, and only pairs that
-may lie on either side of the threshold are computed again in full precision. A resident meets all
-its neighbours in its own cell, which makes its count of links complete there.
+Equal vectors are first counted as one. The others are dealt to cells, each around a pivot vector,
+and packed into tiles of one cell. A tile knows how near its vectors come to every pivot and how far
+they lie from their own. By the triangle inequality for angles, two tiles can hold a close pair only
+if each comes near enough to the other's pivot, and only such tiles meet. They are read again for
+each meeting and never copied, so the space taken grows with the table alone. Where two tiles meet,
+vectors rounded to int8 are multiplied; each vector's rounding error is known, so most pairs are
+decided by the rounded product and its error bound, and only pairs that may lie on either side of
+the threshold are computed again in full precision.
 """
 
 from __future__ import annotations
@@ -17,21 +18,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.components import connected_components, local_labels, stored
 
 # Pivot vectors at most; they and a count per cell are all that the driver holds.
 PIVOTS = 1024
-# Visitors per tile, and pairs computed in full precision at once.
+# Vectors of a tile multiplied at once, and pairs computed in full precision at once.
 TILE = 1024
 PAIRS = 1 << 17
 # Covers the rounding of angles, and of single-precision products of short vectors.
 SLACK = 1e-5
 # The most that a single-precision product of unit vectors can be off, for each of their components.
 PRODUCT_ERROR = 2.0 ** -22
-CELL_RANGE = 1 << 20
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -81,93 +81,136 @@ def matrices(batch: pa.RecordBatch, column: str) -> Iterator[tuple[np.ndarray, n
         yield rows, unit_rows(values[starts[rows][:, None] + np.arange(size)])
 
 
-def dealt(classes: DataFrame, pivots: dict[int, np.ndarray], angle: float) -> DataFrame:
-    """Each vector's cells: its own first (``resident``), then all it visits, that one included."""
+def dealt(classes: DataFrame, pivots: dict[int, np.ndarray]) -> DataFrame:
+    """Each vector with its length, its cell and its angle to that cell's pivot."""
     shared = classes.sparkSession.sparkContext.broadcast(pivots)
-    schema = classes.select(F.lit(0).cast("long").alias("cell"), F.lit(True).alias("resident"),
+    schema = classes.select(F.lit(0).alias("size"), F.lit(0).alias("cell"), F.lit(0.0).alias("angle"),
                             "id", "copies", "vector").schema
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, units in matrices(batch, "vector"):
-                size = units.shape[1]
-                around = shared.value.get(size, np.eye(1, size))
-                far = np.arccos(np.clip(units @ around.T, -1, 1))
-                own = far.argmin(axis=1)
-                row, cell = np.nonzero(far <= far.min(axis=1, keepdims=True) + 2 * angle + SLACK)
-                row = np.concatenate([np.arange(len(rows)), row])
-                cell = np.concatenate([own, cell]) + size * CELL_RANGE
-                resident = np.arange(len(row)) < len(rows)
-                for at in range(0, len(row), 10 * TILE):
-                    part = slice(at, at + 10 * TILE)
-                    taken = pa.array(rows[row[part]])
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(cell[part]), pa.array(resident[part]), batch.column("id").take(taken),
-                         batch.column("copies").take(taken), batch.column("vector").take(taken)],
-                        names=["cell", "resident", "id", "copies", "vector"])
+                far = angles(units, shared.value)
+                size, own = np.full(len(rows), units.shape[1], np.int32), far.argmin(axis=1).astype(np.int32)
+                part = batch.select(["id", "copies", "vector"]).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays([pa.array(size), pa.array(own), pa.array(far.min(axis=1)), *part.columns],
+                                                 names=["size", "cell", "angle", "id", "copies", "vector"])
 
     return classes.select("id", "copies", "vector").mapInArrow(deal, schema)
 
 
-class Block:
-    """Residents of one cell that meet the cell's vectors tile by tile."""
+def angles(units: np.ndarray, pivots: dict[int, np.ndarray]) -> np.ndarray:
+    """The angle of each unit row to each pivot of its length; without any, to the first axis."""
+    around = pivots.get(units.shape[1], np.eye(1, units.shape[1]))
+    return np.arccos(np.clip(units @ around.T, -1, 1))
 
-    def __init__(self) -> None:
-        self.ids, self.parts, self.rows = np.zeros(0, np.int64), [], None
-        self.links, self.labels = np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def settle(self, ids: np.ndarray, units: np.ndarray) -> None:
-        """Add residents; all come before the first visitor."""
-        self.ids = np.concatenate([self.ids, ids])
-        self.parts.append(units)
-        self.links, self.labels = np.zeros(len(self.ids), np.int64), np.arange(len(self.ids))
+def tiles(cells: DataFrame, pivots: dict[int, np.ndarray], block: int) -> DataFrame:
+    """Rows of up to ``block`` vectors of one cell, laid end to end in ``vectors``.
 
-    def meet(self, ids: np.ndarray, copies: np.ndarray, units: np.ndarray,
-             threshold: float) -> tuple[np.ndarray, np.ndarray]:
-        """Count a tile's links and return one link to a resident for each visitor that has any."""
-        if self.rows is None:
-            self.rows, self.parts = Rounded.of(np.vstack(self.parts)), []
-        resident, visitor = linked(self.rows, Rounded.of(units), threshold)
-        np.add.at(self.links, resident, copies[visitor])
-        one = np.full(len(ids), -1)
-        one[visitor] = resident
-        self.labels = local_labels(len(self.ids), resident, one[visitor], self.labels)
-        return ids[one >= 0], self.ids[one[one >= 0]]
+    ``reach`` is the widest angle to the cell's own pivot, ``near`` the smallest angle to each pivot.
+    ``cells`` must be sorted by size and cell within its partitions.
+    """
+    shared = cells.sparkSession.sparkContext.broadcast(pivots)
+    schema = cells.select("size", "cell", F.lit(0.0).alias("reach"), F.array(F.lit(0.0)).alias("near"),
+                          F.array("id").alias("ids"), F.array("copies").alias("copies"),
+                          F.col("vector").alias("vectors")).schema
+
+    def packed(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        whole = pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+        (_, units), = matrices(whole, "vector")
+        near = angles(units, shared.value).min(axis=0)
+
+        def one(values: pa.Array) -> pa.Array:
+            return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+        return pa.RecordBatch.from_arrays(
+            [whole.column("size")[:1], whole.column("cell")[:1],
+             pa.array([whole.column("angle").to_numpy().max()]), one(pa.array(near)), one(whole.column("id")),
+             one(whole.column("copies")), one(whole.column("vector").flatten())],
+            names=["size", "cell", "reach", "near", "ids", "copies", "vectors"])
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, parts, held = None, [], 0
+        for batch in batches:
+            size, cell = batch.column("size").to_numpy(), batch.column("cell").to_numpy()
+            turns = np.flatnonzero((size[1:] != size[:-1]) | (cell[1:] != cell[:-1])) + 1
+            for at, to in zip([0, *turns], [*turns, len(batch)]):
+                while at < to:
+                    if parts and (now != (size[at], cell[at]) or held == block):
+                        yield packed(parts)
+                        parts, held = [], 0
+                    now, taken = (size[at], cell[at]), min(to - at, block - held)
+                    parts.append(batch.slice(at, taken))
+                    at, held = at + taken, held + taken
+        if parts:
+            yield packed(parts)
 
+    return cells.mapInArrow(pack, schema)
 
-def compared(cells: DataFrame, threshold: float) -> DataFrame:
-    """Links ``a``, ``b`` that connect all close vectors; residents' rows also have ``n_links``.
 
-    ``cells`` must be sorted by block, residents first.
-    """
-    def rows(a: np.ndarray, b: np.ndarray, n: np.ndarray | None = None) -> pa.RecordBatch:
-        count = pa.nulls(len(a), pa.int64()) if n is None else pa.array(n)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), count], names=["a", "b", "n_links"])
+def meetings(tiles: DataFrame, angle: float) -> DataFrame:
+    """Every two tiles that may hold vectors within ``angle`` of each other, each tile with itself included."""
+    def side(name: str) -> DataFrame:
+        return tiles.select(*[F.col(c).alias(f"{name}_{c}") for c in tiles.columns])
+
+    def reached(one: str, other: str) -> Column:
+        return F.get(f"{one}_near", F.col(f"{other}_cell")) <= F.col(f"{other}_reach") + (angle + SLACK)
+
+    # Two inequalities for equal sizes: an equality would gather all vectors of a length in one task.
+    return side("a").hint("shuffle_replicate_nl").join(
+        side("b"), (F.col("a_tile") <= F.col("b_tile")) & (F.col("a_size") <= F.col("b_size"))
+        & (F.col("a_size") >= F.col("b_size")) & reached("a", "b") & reached("b", "a"))
+
+
+class Tile(NamedTuple):
+    """The ids, numbers of copies and rounded unit vectors of a tile."""
+
+    ids: np.ndarray
+    copies: np.ndarray
+    rows: Rounded
+
+    @classmethod
+    def of(cls, batch: pa.RecordBatch, at: int, side: str) -> Tile:
+        ids, copies, values = (batch.column(f"{side}_{c}")[at].values.to_numpy(zero_copy_only=False)
+                               for c in ("ids", "copies", "vectors"))
+        return cls(ids, copies, Rounded.of(unit_rows(values.astype(np.float64).reshape(len(ids), -1))))
+
+    def part(self, at: int) -> Tile:
+        """The vectors from position ``at`` on that are multiplied at once."""
+        return Tile(self.ids[at:at + TILE], self.copies[at:at + TILE], Rounded(*(x[at:at + TILE] for x in self.rows)))
+
+
+def compared(pairs: DataFrame, threshold: float) -> DataFrame:
+    """Links ``a``, ``b`` that connect all close vectors, and for ``a`` the rows linked in this meeting."""
+    def meet(one: Tile, other: Tile, same: bool) -> pa.RecordBatch:
+        size = len(one.ids)
+        ids = one.ids if same else np.concatenate([one.ids, other.ids])
+        links, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
+        for at in range(0, len(other.ids), TILE):
+            part = other.part(at)
+            i, j = linked(one.rows, part.rows, threshold)
+            np.add.at(links, i, part.copies[j])
+            place = j + at + (0 if same else size)
+            if not same:
+                np.add.at(links, place, one.copies[i])
+            labels = local_labels(len(ids), i, place, labels)
+        found = np.flatnonzero(links)
+        return pa.RecordBatch.from_arrays([pa.array(ids[found]), pa.array(ids[labels[found]]), pa.array(links[found])],
+                                          names=["a", "b", "n_links"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, block = None, Block()
-        for whole in batches:
-            for batch in (whole.slice(at, TILE) for at in range(0, len(whole), TILE)):
-                key = batch.column("block").to_numpy()
-                starts = np.flatnonzero(np.r_[True, key[1:] != key[:-1]])
-                for at, to in zip(starts, np.r_[starts[1:], len(key)]):
-                    if key[at] != now:
-                        if len(block.ids):
-                            yield rows(block.ids, block.ids[block.labels], block.links)
-                        now, block = key[at], Block()
-                    part = batch.slice(at, to - at)
-                    (_, units), = matrices(part, "vector")
-                    resident = part.column("resident").to_numpy(zero_copy_only=False)
-                    ids, copies = part.column("id").to_numpy(), part.column("copies").to_numpy()
-                    if resident.any():
-                        block.settle(ids[resident], units[resident])
-                    if len(block.ids) and not resident.all():
-                        a, b = block.meet(ids[~resident], copies[~resident], units[~resident], threshold)
-                        yield rows(a[a != b], b[a != b])
-        if len(block.ids):
-            yield rows(block.ids, block.ids[block.labels], block.links)
-
-    return cells.mapInArrow(compare, "a long, b long, n_links long")
+        now, one = None, None
+        for batch in batches:
+            first, second = batch.column("a_tile").to_numpy(), batch.column("b_tile").to_numpy()
+            for at in range(len(batch)):
+                if first[at] != now:
+                    now, one = first[at], Tile.of(batch, at, "a")
+                same = first[at] == second[at]
+                yield meet(one, one if same else Tile.of(batch, at, "b"), same)
+
+    wanted = [f"{side}_{c}" for side in "ab" for c in ("tile", "ids", "copies", "vectors")]
+    return pairs.select(*wanted).mapInArrow(compare, "a long, b long, n_links long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",
@@ -197,19 +240,13 @@ def near_duplicate_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_co
     chosen = classes.select("vector").orderBy(F.xxhash64("vector")).limit(wanted).collect()
     sample = [np.array(row["vector"]) for row in chosen]
     pivots = {n: unit_rows(np.stack([v for v in sample if len(v) == n])) for n in {len(v) for v in sample}}
-    cells = dealt(classes, pivots, math.acos(threshold))
-    sizes = cells.where("resident").groupBy("cell").agg(F.ceil(F.count("*") / block).cast("int").alias("blocks"))
-    own = F.array(F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-    every = F.sequence(F.lit(0), F.col("blocks") - 1)
-    blocks = (cells.join(sizes, "cell")
-              .withColumn("number", F.explode(F.when(F.col("resident"), own).otherwise(every)))
-              .withColumn("block", F.xxhash64("cell", "number"))
-              .select("block", "resident", "id", "copies", "vector")
-              .repartition("block").sortWithinPartitions("block", F.desc("resident")))
-    found = stored(compared(blocks, threshold), "vector-links")
+    cells = dealt(classes, pivots).repartitionByRange("size", "cell", "angle").sortWithinPartitions("size", "cell", "angle")
+    packed = stored(tiles(cells, pivots, block).withColumn("tile", F.monotonically_increasing_id()), "vector-tiles")
+    found = stored(compared(meetings(packed, math.acos(threshold)), threshold), "vector-links")
+    links = found.groupBy(F.col("a").alias("id")).agg(F.sum("n_links").alias("n_links"))
 
     groups = connected_components(found.select("a", "b")).withColumnRenamed("node", "id")
-    linked_classes = (classes.join(found.where("n_links is not null").select(F.col("a").alias("id"), "n_links"), "id")
+    linked_classes = (classes.join(links, "id")
                       .join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")))
     least = linked_classes.groupBy("component").agg(F.min("least").alias("component_id"))
     result = linked_classes.join(least, "component").select(

@@ -10,7 +10,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from shoplake.llm.components import connected_components
-from shoplake.llm.embedding_dedup import near_duplicate_vectors
+from shoplake.llm.embedding_dedup import dealt, near_duplicate_vectors, tiles, unit_rows
 from shoplake.llm.exact_dedup import buckets, exact_duplicates
 from shoplake.llm.simhash import fingerprint, near_duplicate_groups
 from shoplake.llm.substring_dedup import remove_repeated_passages
@@ -109,3 +109,14 @@ def test_near_duplicate_vectors(spark):
     found = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicate_vectors(table, block=20).collect()}
     assert found == wanted
     assert near_duplicate_vectors(table.limit(0)).count() == 0
+
+
+def test_vectors_near_many_pivots_are_kept_once(spark):
+    draw = np.random.default_rng(2)
+    rows = [(i, 1, draw.normal(size=32).tolist()) for i in range(300)]
+    classes = spark.createDataFrame(rows, "id long, copies long, vector array<double>")
+    pivots = {32: unit_rows(draw.normal(size=(12, 32)))}
+    cells = dealt(classes, pivots).repartition(3, "cell").sortWithinPartitions("size", "cell")
+    found = tiles(cells, pivots, block=20).collect()
+    assert sorted(i for tile in found for i in tile.ids) == list(range(300))
+    assert all(len(tile.vectors) == 32 * len(tile.ids) <= 32 * 20 for tile in found)
