@@ -87,3 +87,17 @@ def test_funnel_does_not_shuffle_unused_columns(spark, sf_small):
     plan = spark._jvm.PythonSQLUtils.explainString(funnel._jdf.queryExecution(), "formatted")
     shuffled = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", plan)
     assert shuffled and all("user_id#" in columns and "user_agent#" not in columns for columns in shuffled[:1])
+
+
+def test_operators_on_whole_rows_read_small_splits(spark):
+    """A task with Spark's usual 128 MB of files would not hold their rows in memory."""
+    size = "spark.sql.files.maxPartitionBytes"
+    df = spark.createDataFrame([("a", 1), ("a", 2)], "event_id string, ts int")
+    for run in (lambda: quality.dedup_latest(df),):
+        spark.conf.set(size, "128m")
+        run()
+        assert spark.conf.get(size) == str(32 << 20)
+    spark.conf.set(size, "1m")
+    quality.dedup_latest(df)
+    assert spark.conf.get(size) == "1m"
+    spark.conf.unset(size)
