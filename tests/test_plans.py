@@ -93,7 +93,7 @@ def test_operators_on_whole_rows_read_small_splits(spark):
     """A task with Spark's usual 128 MB of files would not hold their rows in memory."""
     size = "spark.sql.files.maxPartitionBytes"
     df = spark.createDataFrame([("a", 1), ("a", 2)], "event_id string, ts int")
-    for run in (lambda: quality.dedup_latest(df),):
+    for run in (lambda: quality.dedup_latest(df), lambda: quality.except_distinct(df, df.limit(0))):
         spark.conf.set(size, "128m")
         run()
         assert spark.conf.get(size) == str(32 << 20)
