@@ -33,6 +33,13 @@ def test_hot_null_key_keeps_one_row(spark):
     assert out.where(F.col("event_id").isNull()).first().n == 299
 
 
+def test_row_digest_is_short_and_orders_as_md5(spark):
+    df = spark.range(200).select("id", quality.row_digest(["id"]).alias("digest"), F.md5(F.col("id").cast("string")).alias("md5"))
+    rows = df.orderBy("digest").collect()
+    assert all(len(r.digest) == 8 for r in rows)
+    assert [r.md5 for r in rows] == sorted(r.md5 for r in rows)
+
+
 def test_filters_reach_the_scan_and_catalog_is_broadcast(spark, sf_small):
     plan = _plan(serving.kpi_daily_from_tables(spark, sf_small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
