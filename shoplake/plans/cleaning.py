@@ -117,8 +117,7 @@ def run_cleaning(spark: SparkSession, landing_root: str, clean_path: str, quaran
     removed in the end.
     """
     staging = scratch_path(spark, "landed-flagged")
-    quality.flag_validity(read_landing_events(spark, landing_root).select(*EVENT_COLUMNS)) \
-        .write.parquet(staging)
+    write_parquet(quality.flag_validity(read_landing_events(spark, landing_root).select(*EVENT_COLUMNS)), staging)
     flagged = spark.read.parquet(staging)
     profile = quality.profile_nulls(flagged).first().asDict()
     good, bad = quality.split_quarantine(flagged)

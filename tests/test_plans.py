@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import functions as F
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 from shoplake.functions import parse_timestamp
 from shoplake.operators import enrich, lake, metrics, quality
 from shoplake.plans import clickstream, serving
-from shoplake.sources import tables
+from shoplake.sources import files, tables
 
 
 def _plan(df) -> str:
@@ -40,6 +41,12 @@ def test_row_digest_is_short_and_orders_as_md5(spark):
     assert [r.md5 for r in rows] == sorted(r.md5 for r in rows)
 
 
+def test_tables_are_written_with_zstd(spark, tmp_dir):
+    files.write_parquet(spark.range(3), f"{tmp_dir}/numbers")
+    names = [name for name in os.listdir(f"{tmp_dir}/numbers") if name.endswith(".parquet")]
+    assert names and all(name.endswith(".zstd.parquet") for name in names)
+
+
 def test_filters_reach_the_scan_and_catalog_is_broadcast(spark, sf_small):
     plan = _plan(serving.kpi_daily_from_tables(spark, sf_small))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
