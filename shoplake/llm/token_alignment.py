@@ -38,9 +38,13 @@ SLICE_GROUPS = 1 << 15
 # Result bytes gathered before a batch goes back to Spark.
 BATCH_BYTES = 4 << 20
 # Where both tokenizers always cut.
-SINGLE_SPACE = re.compile(r"(?<=\S) (?=\S)")
+SINGLE_SPACE = re.compile(r" (?<=\S )(?=\S)")
 # Characters of a long text aligned at once, up to the next such place.
 PART_CHARS = 1 << 14
+# Characters of aligned words that a worker remembers before it forgets those not met lately.
+REMEMBERED_CHARS = 1 << 20
+# Bits of a remembered token above its id: it ends its group; it is of the second list.
+ENDS, SECOND = 1 << 31, 1 << 30
 # Packed lists of a text: both tokenizers' ids, and a bit for each id that tells whether it ends its group.
 GROUPS = ["first_ids", "second_ids", "first_ends", "second_ends"]
 
@@ -71,40 +75,73 @@ class TokenPair:
         self._byte_lengths = np.array([*map(len, self._byte_tokens)])
         self._piece_lengths = np.array([*map(len, self._piece_tokens)])
         self._written: list[str] | None = None
-
-    def _groups(self, part: str) -> tuple[np.ndarray, ...] | None:
-        """Both id lists of a text with a space before it, and which ids end a group; None if not given back."""
-        spaced = " " + part
-        first, second = self._bytes.encode_ordinary(spaced), self._pieces.encode(part, num_threads=1)
-        if b"".join(map(self._piece_tokens.__getitem__, second)) != spaced.encode("utf-8"):
-            return None  # byte-level tokens always spell the text
+        # The tokens of each word met lately, those of both lists in one, and of the words met before.
+        self._words: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
+        self._remembered = 0
+
+    def _learn(self, words: list[str]) -> bool:
+        """Align different words, parted by single spaces, at once; False if the pieces do not give them back."""
+        text = " ".join(words)
+        spaced = " " + text
+        spelled = spaced.encode("utf-8")
+        first, second = self._bytes.encode_ordinary(spaced), self._pieces.encode(text, num_threads=1)
+        if b"".join(map(self._piece_tokens.__getitem__, second)) != spelled:
+            return False  # byte-level tokens always spell the text
         lists = np.array(first, "<u4"), np.array(second, "<u4")
-        places = [dict(zip(np.cumsum(lengths[ids]).tolist(), range(len(ids))))
-                  for ids, lengths in zip(lists, (self._byte_lengths, self._piece_lengths))]
-        shared = sorted(places[0].keys() & places[1].keys())
-        last = [np.zeros(len(ids), bool) for ids in lists]
-        for ends, place in zip(last, places):
-            ends[np.fromiter(map(place.__getitem__, shared), np.int64, len(shared))] = True
-        return *lists, *last
+        ends = [np.cumsum(lengths[ids]) for ids, lengths in zip(lists, (self._byte_lengths, self._piece_lengths))]
+        tokens = []
+        for ids, own, other, side in zip(lists, ends, ends[::-1], (0, SECOND)):
+            shared = np.zeros(len(spelled) + 1, bool)
+            shared[other] = True
+            tokens.append(ids | np.where(shared[own], np.uint32(ENDS | side), np.uint32(side)))
+        stops = np.cumsum([*map(len, words if len(spelled) == len(spaced) else map(str.encode, words))])
+        word = np.searchsorted(stops + np.arange(1, len(words) + 1), np.concatenate(ends))
+        packed = np.concatenate(tokens)[np.argsort(word, kind="stable")].tobytes()
+        cuts = [0, *(4 * np.cumsum(np.bincount(word))).tolist()]
+        self._words.update(zip(words, map(packed.__getitem__, map(slice, cuts, cuts[1:]))))
+        self._remembered += len(text)
+        return True
+
+    def _part(self, part: str) -> bytes | None:
+        """The tokens of a part, put together from those of its words; None if the pieces do not give it back."""
+        if self._remembered > REMEMBERED_CHARS:
+            self._older, self._words, self._remembered = self._words, {}, 0
+        words = SINGLE_SPACE.split(part)
+        new = set(words).difference(self._words)
+        for word in [word for word in new if word in self._older]:
+            self._words[word] = self._older[word]
+            self._remembered += len(word) + 1
+            new.remove(word)
+        # White space around the first or the last word must not meet another word.
+        alone = [word for word in {words[0], words[-1]} & new if word != word.strip()]
+        together = [*new.difference(alone)]
+        if not all(map(self._learn, [*([together] if together else []), *[[word] for word in alone]])):
+            return None
+        return b"".join(map(self._words.__getitem__, words))
 
     def groups(self, text: str) -> list[bytes]:
         """Both id lists of a text with a space before it, and a bit for each id: whether it ends its group.
 
         All are packed, and empty if the text is or if the pieces do not give its bytes back. Both
-        tokenizers cut before a single space between words, so long texts are aligned part by part.
+        tokenizers cut before a single space between words, so each different word is aligned once
+        and remembered, and long texts are put together part by part.
         """
         found, at = [], 0
         while at < len(text):
             space = SINGLE_SPACE.search(text, at + PART_CHARS)
-            groups = self._groups(text[at:space.start() if space else len(text)])
-            if groups is None:
+            part = self._part(text[at:space.start() if space else len(text)])
+            if part is None:
                 return [b""] * len(GROUPS)
-            found.append(groups)
+            found.append(part)
             at = space.end() if space else len(text)
         if not found:
             return [b""] * len(GROUPS)
-        first, second, *last = map(np.concatenate, zip(*found))
-        return [first.tobytes(), second.tobytes(), *[np.packbits(ends).tobytes() for ends in last]]
+        tokens = np.frombuffer(b"".join(found), "<u4")
+        of_second = tokens & SECOND != 0
+        lists = tokens[~of_second], tokens[of_second]
+        return [*[(part & (SECOND - 1)).tobytes() for part in lists],
+                *[np.packbits(part >= ENDS).tobytes() for part in lists]]
 
     def spell(self, *groups: np.ndarray) -> str:
         """The groups in order as ``a1,a2|b1;a3|b2,b3``: ids of both sides in decimal."""

@@ -192,3 +192,18 @@ def test_links_in_slices(monkeypatch):
     monkeypatch.setattr(token_alignment, "PART_CHARS", 20)
     assert pair.groups("½ qzxw " * 50) == packed and pair.spell(*groups) == text
     assert all(np.array_equal(a, b) for a, b in zip(token_alignment.distinct_links(*groups), links))
+
+
+def test_each_word_is_aligned_once(monkeypatch):
+    """Words met before are not tokenized again, and forgetting them changes no result."""
+    files = tokenizer_json("byte_bpe_50k.json"), piece_model()
+    texts = [" the ½ cat", "the cat  sat\n", "cat sat the the\u3000end", "über the cat", "a\x1c b the", "the cat sat\n"]
+    pair, learned = token_alignment.TokenPair(*files), []
+    learn = pair._learn
+    monkeypatch.setattr(pair, "_learn", lambda words: learned.extend(words) or learn(words))
+    found = [pair.groups(text) for text in ["the cat sat", "sat the cat the"]]
+    assert sorted(learned) == ["cat", "sat", "the"] and all(map(all, found))
+    found = [pair.groups(text) for text in texts]
+    assert found == [token_alignment.TokenPair(*files).groups(text) for text in texts]
+    monkeypatch.setattr(token_alignment, "REMEMBERED_CHARS", 4)
+    assert found == [pair.groups(text) for text in texts]
